@@ -21,7 +21,7 @@ class NoCheckpointDir(RuntimeError):
 def checkpoint_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if d:
             spark.sparkContext.setCheckpointDir(d)
     if not d:
