@@ -124,3 +124,91 @@ def extract_adjectives_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = tagging.SuffixTagger(lex.of("adjective"))
     st = tables.statuses(spark, data_dir)
     return st.select("id", tagging.tagged_adjectives(text.clean_text(text.full_text()), tagger).alias("adjectives"))
+
+
+# Reference SQL over the raw tables (DuckDB dialect), used by the tests.
+
+_VOTES_SQL = """
+valid AS (
+    SELECT post_id, annotator, labeled_at,
+           CASE lower(trim(label)) WHEN 'pos' THEN 'Pos' WHEN 'neg' THEN 'Neg' END AS vote
+    FROM sentiment_labels
+), latest AS (
+    SELECT post_id, annotator, max(labeled_at) AS labeled_at
+    FROM valid WHERE vote IS NOT NULL
+    GROUP BY post_id, annotator
+), votes AS (
+    SELECT v.post_id, v.annotator, min(v.vote) AS vote
+    FROM valid v JOIN latest l
+      ON v.post_id = l.post_id AND v.annotator = l.annotator AND v.labeled_at = l.labeled_at
+    WHERE v.vote IS NOT NULL
+    GROUP BY v.post_id, v.annotator
+    HAVING count(DISTINCT v.vote) = 1
+), majority AS (
+    SELECT post_id, count(*) AS votes, count(*) FILTER (WHERE vote = 'Pos') AS pos_votes,
+           CASE WHEN 2 * count(*) FILTER (WHERE vote = 'Pos') > count(*) THEN 'Pos'
+                WHEN 2 * count(*) FILTER (WHERE vote = 'Pos') < count(*) THEN 'Neg' END AS label
+    FROM votes GROUP BY post_id
+)"""
+
+_LATEST_SCORES_SQL = """
+ranked AS (
+    SELECT post_id, model, scored_at, logits,
+           count(*) OVER (PARTITION BY post_id, model) AS scores_seen,
+           row_number() OVER (PARTITION BY post_id, model
+                              ORDER BY scored_at DESC, logits DESC NULLS LAST) AS rn
+    FROM model_scores
+), kept AS (
+    SELECT post_id, model, scored_at, logits, scores_seen,
+           logits IS NULL OR len(logits) = 0
+             OR len(list_filter(logits, lambda x: x IS NULL OR isnan(x))) > 0 AS unusable
+    FROM ranked WHERE rn = 1
+), latest_scores AS (
+    SELECT post_id, model, scored_at, logits, scores_seen,
+           CASE WHEN NOT unusable THEN
+             1.0 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) END AS predict,
+           CASE WHEN NOT unusable THEN
+             CASE WHEN list_position(logits, list_max(logits)) = 2 THEN 'Pos' ELSE 'Neg' END END AS label
+    FROM kept
+)"""
+
+MAJORITY_LABELS_SQL = f"""
+WITH {_VOTES_SQL}
+SELECT post_id, votes, pos_votes, label FROM majority
+"""
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH {_VOTES_SQL}
+SELECT v.annotator, count(*) AS votes, count(m.label) AS decided,
+       CASE WHEN count(m.label) > 0 THEN
+         CAST(count(*) FILTER (WHERE v.vote = m.label) AS DOUBLE) / count(m.label) END AS agreement
+FROM votes v JOIN majority m ON v.post_id = m.post_id
+GROUP BY v.annotator
+"""
+
+LATEST_MODEL_SCORES_SQL = f"""
+WITH {_LATEST_SCORES_SQL}
+SELECT post_id, model, scored_at, logits, predict, label, 2 * predict - 1 AS nor_predict, scores_seen
+FROM latest_scores
+"""
+
+MODEL_VERSION_AGREEMENT_SQL = f"""
+WITH {_LATEST_SCORES_SQL}
+SELECT a.label AS label_v1, b.label AS label_v2, count(*) AS posts
+FROM latest_scores a JOIN latest_scores b ON a.post_id = b.post_id
+WHERE a.model = 'sent-v1' AND b.model = 'sent-v2' AND a.label IS NOT NULL AND b.label IS NOT NULL
+GROUP BY 1, 2
+"""
+
+EVALUATE_MODEL_SCORES_SQL = f"""
+WITH {_VOTES_SQL}, {_LATEST_SCORES_SQL}
+SELECT s.model, count(*) AS n,
+       count(*) FILTER (WHERE s.label = 'Pos' AND m.label = 'Pos') AS tp,
+       count(*) FILTER (WHERE s.label = 'Pos' AND m.label = 'Neg') AS fp,
+       count(*) FILTER (WHERE s.label = 'Neg' AND m.label = 'Neg') AS tn,
+       count(*) FILTER (WHERE s.label = 'Neg' AND m.label = 'Pos') AS fn,
+       CAST(count(*) FILTER (WHERE s.label = m.label) AS DOUBLE) / count(*) AS accuracy
+FROM latest_scores s JOIN majority m ON s.post_id = m.post_id
+WHERE s.label IS NOT NULL AND m.label IS NOT NULL
+GROUP BY s.model
+"""

@@ -142,3 +142,20 @@ def backfill_message_range(spark: SparkSession, data_dir: str, start: str = "202
     lex = load_lexicon(spark, data_dir)
     return backfill_range(spark, tables.messages(spark, data_dir), tables.post_store(spark, data_dir), lex,
                           start, end, out + "/store")
+
+
+# Reference SQL over the raw tables (DuckDB dialect), used by the tests.
+
+OFFSET_GAPS_SQL = """
+WITH present AS (
+    SELECT DISTINCT topic, "partition", "offset" FROM messages
+), nxt AS (
+    SELECT topic, "partition", "offset",
+           lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset
+    FROM present
+)
+SELECT topic, "partition" AS partition, "offset" + 1 AS gap_start, next_offset - 1 AS gap_end,
+       next_offset - "offset" - 1 AS missing
+FROM nxt
+WHERE next_offset - "offset" > 1
+"""

@@ -123,3 +123,10 @@ def enrich_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_with_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return enr.enrich_statuses(tables.statuses(spark, data_dir), load_lexicon(spark, data_dir), with_author=True)
+
+
+# Reference SQL over the raw tables (DuckDB dialect), used by the tests.
+
+LANGUAGE_FILTER_SQL = """
+SELECT id, lang FROM statuses WHERE lower(trim(lang)) = 'en'
+"""

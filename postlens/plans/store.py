@@ -38,3 +38,13 @@ def upsert_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = store.upsert(tables.post_store(spark, data_dir), sinks.read_written(spark, new_docs))
     sinks.write_documents(merged, out + "/store")
     return sinks.read_written(spark, out + "/store")
+
+
+# Reference SQL over the raw tables (DuckDB dialect), used by the tests.
+
+POST_STORE_DUPLICATES_SQL = """
+SELECT min(_id) AS kept_id, post_id, count(*) AS copies
+FROM post_store
+GROUP BY post_id, date, raw_tweet, tweet, classify, predict, label, favourites_count
+HAVING count(*) >= 2
+"""
