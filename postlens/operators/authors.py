@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from postlens.functions import text, wire
 
 
-def _posts(statuses: DataFrame) -> DataFrame:
-    """One row per id with the author fields; copies collapse map-side."""
-    return (statuses.groupBy("id")
-            .agg(F.any_value("user.id").alias("user_id"),
-                 F.min("created_at").alias("created_at"),
+def _author_posts(statuses: DataFrame) -> DataFrame:
+    """One row per (author, id) with the author fields; copies collapse map-side.
+
+    Copies of an id are not promised to agree, so an id that shows up under
+    two authors counts for both, and each copy's own time picks the name."""
+    return (statuses.groupBy(F.col("user.id").alias("user_id"), "id")
+            .agg(F.min("created_at").alias("first"),
+                 F.max("created_at").alias("last"),
                  F.max_by("user.screen_name", "created_at").alias("screen_name"),
                  F.max("user.favourites_count").alias("fav"),
                  F.max(F.col("retweeted_status").isNotNull().cast("int")).alias("is_repost")))
 
 
 def activity(statuses: DataFrame) -> DataFrame:
-    """Posts, first and last post, latest screen name, top counter and reposts per author."""
-    posts = _posts(statuses)
+    """Posts, first and last post, latest screen name, top counter and reposts per author.
+
+    Every aggregate is algebraic, so a hot author sends one partial row per
+    map task through the shuffle."""
+    posts = _author_posts(statuses)
     return (posts.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("posts"),
-                 F.min("created_at").alias("first_post"),
-                 F.max("created_at").alias("last_post"),
-                 F.max_by("screen_name", F.struct("created_at", "id")).alias("screen_name"),
+                 F.min("first").alias("first_post"),
+                 F.max("last").alias("last_post"),
+                 F.max_by("screen_name", F.struct("last", "id")).alias("screen_name"),
                  F.max("fav").alias("max_favourites"),
                  F.sum("is_repost").cast("bigint").alias("reposts")))
 
@@ -134,7 +140,11 @@ def url_hosts(statuses: DataFrame) -> DataFrame:
 
 def language_mix(statuses: DataFrame) -> DataFrame:
     tag = F.lower(F.trim(F.col("lang")))
-    posts = statuses.groupBy("id").agg(F.min("created_at").alias("created_at"), F.any_value("lang").alias("lang"))
+    # Each id counts once, on the day and language of its earliest copy; among
+    # copies at that time a set tag wins over a missing one.
+    order = F.struct("created_at", F.col("lang").isNull(), "lang")
+    posts = statuses.groupBy("id").agg(F.min("created_at").alias("created_at"),
+                                       F.min_by("lang", order).alias("lang"))
     return (posts.select(wire.utc_day("created_at").alias("day"),
                          F.when(tag.isNull() | (tag == ""), F.lit("unknown")).otherwise(tag).alias("lang_tag"))
             .groupBy("day", "lang_tag").agg(F.count(F.lit(1)).alias("posts")))
