@@ -98,7 +98,10 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     enc = st.select("id", model.encode(text.clean_text("ft"), vocab).alias("e"))
     maj = majority_labels(spark, data_dir).where(F.col("label").isNotNull())
     size = max(vocab.values()) + 1
+    # A labelled post without text has nothing to learn from; it still gets a
+    # score (from the bias alone) when the model is applied.
     train = (enc.join(maj.select(F.col("post_id").alias("id"), "label"), "id")
+             .where(F.col("e.input_ids").isNotNull())
              .select(F.transform(F.filter("e.input_ids", lambda i: i > 4), lambda i: i.cast("string")).alias("toks"),
                      (F.col("label") == "Pos").cast("double").alias("y")))
     cv = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="toks", outputCol="features")
