@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text, wire
+from postlens.operators.statuses import earliest_copy
 
 
 def _author_posts(statuses: DataFrame) -> DataFrame:
@@ -50,8 +51,7 @@ def sessions(statuses: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
     Two levels keep a hot author from landing in one task: sessions are first
     cut within (author, hour bucket) partitions, then the bucket-level sessions
     (far fewer rows) are stitched across bucket borders per author."""
-    posts = (statuses.groupBy("id").agg(F.any_value("user.id").alias("user_id"),
-                                         F.min("created_at").alias("ts"))
+    posts = (earliest_copy(statuses, {"user_id": F.col("user.id"), "ts": F.col("created_at")})
              .withColumn("t", F.unix_micros("ts"))
              .withColumn("bucket", F.floor(F.col("t") / (bucket_seconds * 1_000_000))))
     gap = gap_seconds * 1_000_000
@@ -78,9 +78,9 @@ def repeated_texts(statuses: DataFrame, min_posts: int = 5) -> DataFrame:
     The hot text of a bot is handled by partial aggregation: the distinct
     author count is computed from (text, author) pairs collapsed map-side."""
     posts = (statuses.where(F.col("retweeted_status").isNull())
-             .groupBy("id").agg(F.any_value("user.id").alias("user_id"),
-                                F.min("created_at").alias("created_at"),
-                                F.any_value(text.full_text()).alias("ft")))
+             .transform(lambda s: earliest_copy(s, {"user_id": F.col("user.id"),
+                                                   "created_at": F.col("created_at"),
+                                                   "ft": text.full_text()})))
     cleaned = (posts.select("id", "user_id", "created_at", text.clean_text("ft").alias("tweet"))
                .where(F.col("tweet").isNotNull() & (F.col("tweet") != "")))
     per_author = (cleaned.groupBy("tweet", "user_id")
@@ -94,8 +94,7 @@ def repeated_texts(statuses: DataFrame, min_posts: int = 5) -> DataFrame:
 
 
 def _distinct_text_posts(statuses: DataFrame) -> DataFrame:
-    return statuses.groupBy("id").agg(F.min("created_at").alias("created_at"),
-                                       F.any_value(text.full_text()).alias("ft"))
+    return earliest_copy(statuses, {"created_at": F.col("created_at"), "ft": text.full_text()})
 
 
 def hashtags(col: F.Column) -> F.Column:

@@ -104,25 +104,17 @@ def enrich_compat(posts: DataFrame, lex: Lexicon, scorer: Scorer | None = None)
 
 
 def statuses_as_posts(statuses: DataFrame) -> DataFrame:
-    """In-scope statuses as raw posts, one per id, with the largest non-null counter.
+    """In-scope statuses as raw posts, one per id: fields of the earliest copy
+    and the largest non-null counter of all copies.
 
     Filtering happens before the id shuffle, and copies collapse map-side in a
     partial aggregation."""
-    from postlens.operators.statuses import in_scope
-
-    flat = in_scope(statuses).select(
-        F.col("id").alias("post_id"),
-        F.col("created_at").alias("date"),
-        text.full_text().alias("raw_tweet"),
-        F.col("user.favourites_count").alias("favourites_count"),
-        F.col("user.id").alias("user_id"),
-    )
-    return flat.groupBy("post_id").agg(
-        F.any_value("date").alias("date"),
-        F.any_value("raw_tweet").alias("raw_tweet"),
-        F.max("favourites_count").alias("favourites_count"),
-        F.any_value("user_id").alias("user_id"),
-    )
+    from postlens.operators.statuses import earliest_copy, in_scope
+
+    return (earliest_copy(in_scope(statuses),
+                          {"date": F.col("created_at"), "raw_tweet": text.full_text(), "user_id": F.col("user.id")},
+                          {"favourites_count": F.max("user.favourites_count")})
+            .select(F.col("id").alias("post_id"), "date", "raw_tweet", "favourites_count", "user_id"))
 
 
 def enrich_statuses(statuses: DataFrame, lex: Lexicon, with_author: bool = False) -> DataFrame:

@@ -79,10 +79,20 @@ def dedup_latest_counter(statuses: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
-def distinct_posts(statuses: DataFrame, *columns: str) -> DataFrame:
-    """One row per id with the given columns, for inputs whose copies agree in them.
-
-    ``any_value`` keeps the aggregation partial, so duplicate deliveries collapse
-    map-side before the shuffle."""
-    aggs = [F.any_value(c).alias(c) for c in columns if c != "id"]
-    return statuses.groupBy("id").agg(*aggs)
+def earliest_copy(statuses: DataFrame, fields: dict[str, F.Column],
+                  over_copies: dict[str, F.Column] | None = None) -> DataFrame:
+    """One row per id: ``id`` and the named ``fields`` taken from its earliest copy.
+
+    Copies of an id usually agree, but a re-used or corrupted id can carry a
+    different post; taking every field from the copy with the smallest
+    ``created_at`` (then author id, then text) keeps the fields of one copy
+    together and the answer the same on every run.  ``over_copies`` are named
+    aggregations over all copies of the id (for example the largest counter).
+    ``min_by`` aggregates partially, so repeated deliveries collapse map-side
+    before the shuffle."""
+    order = F.struct(F.col("created_at"), F.col("user.id"), full_text())
+    picked = F.struct(*[c.alias(name) for name, c in fields.items()])
+    extra = over_copies or {}
+    return (statuses.groupBy("id")
+            .agg(F.min_by(picked, order).alias("_copy"), *[c.alias(n) for n, c in extra.items()])
+            .select("id", *[F.col("_copy")[n].alias(n) for n in fields], *extra))

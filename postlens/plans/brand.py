@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions import brands, rules, text
 from postlens.operators import brand_reports as br
 from postlens.operators import sketches
+from postlens.operators.statuses import earliest_copy
 from postlens.plans.posts import enrich_statuses, enriched_with_author, load_lexicon
 from postlens.sources import tables
 
@@ -70,7 +71,7 @@ def tracked_phrase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """English posts each tracked phrase brings in; all phrases listed, zeros included."""
     st = tables.statuses(spark, data_dir)
     en = (st.where(brands.is_english("lang"))
-          .groupBy("id").agg(F.any_value(text.full_text()).alias("ft")))
+          .transform(lambda s: earliest_copy(s, {"ft": text.full_text()})))
     hits = (en.select(F.explode(brands.matched_phrases(F.col("ft"))).alias("phrase"))
             .groupBy("phrase").agg(F.count(F.lit(1)).alias("posts")))
     phrases = spark.createDataFrame([(p,) for p in rules.TRACKED_PHRASES], "phrase string")

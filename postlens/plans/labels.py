@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions import text
 from postlens.operators import classifier, labels, model, tagging
 from postlens.operators.enrich import lexicon_sentiment as lexicon_scores
+from postlens.operators.statuses import earliest_copy
 from postlens.plans.log import _run_key, enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import tables
@@ -55,7 +56,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = tables.statuses(spark, data_dir).groupBy("id").agg(F.any_value(text.full_text()).alias("ft"))
+    posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
     return lexicon_scores(posts, F.col("ft"), load_lexicon(spark, data_dir), ["id"])
 
 
@@ -70,7 +71,7 @@ def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: in
     """Fit the classifier on majority-labelled posts outside the hold-out
     (``id % holdout_mod == 0``), save it, and score every distinct post."""
     lex = load_lexicon(spark, data_dir)
-    posts = tables.statuses(spark, data_dir).groupBy("id").agg(F.any_value(text.full_text()).alias("ft"))
+    posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
     feats = classifier.features(posts, "ft", lex)
     maj = majority_labels(spark, data_dir).where(F.col("label").isNotNull())
     train = (feats.join(maj.select(F.col("post_id").alias("id"), "label"), "id")
@@ -94,7 +95,7 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel
 
-    st = tables.statuses(spark, data_dir).groupBy("id").agg(F.any_value(text.full_text()).alias("ft"))
+    st = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
     enc = st.select("id", model.encode(text.clean_text("ft"), vocab).alias("e"))
     maj = majority_labels(spark, data_dir).where(F.col("label").isNotNull())
     size = max(vocab.values()) + 1
