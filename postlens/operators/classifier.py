@@ -29,7 +29,14 @@ def features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
             .drop("_clean"))
 
 
-def pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def pipeline(num_features: int = 1 << 14, reg: float = 0.02) -> Pipeline:
+    """Hashed unigrams and bigrams, ``num_features`` buckets each.
+
+    Training rows are hand-labelled posts, so their number stays small however
+    large the feed grows; the cost of each L-BFGS step is set by the weight
+    vector, which is shipped and summed once per step.  2**14 buckets per
+    n-gram order score as well as 2**16 or 2**18 on held-out posts at a
+    fraction of the fitting time."""
     return Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),

@@ -15,7 +15,7 @@ from postlens.plans.log import _run_key, enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import tables
 from postlens.sources.wordlists import vocabulary
-from postlens.workspace import job_dir
+from postlens.workspace import cut_lineage, job_dir
 
 
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,13 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.score_quantiles(latest_model_scores(spark, data_dir))
 
 
-def _lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
     return lexicon_scores(posts, F.col("ft"), load_lexicon(spark, data_dir), ["id"])
 
 
 def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = (_lexicon_labels(spark, data_dir).select(F.col("id").alias("post_id"), F.col("label").alias("predicted"))
+    pairs = (lexicon_labels(spark, data_dir).select(F.col("id").alias("post_id"), F.col("label").alias("predicted"))
              .join(majority_labels(spark, data_dir).select("post_id", F.col("label").alias("actual")), "post_id")
              .where(F.col("predicted").isNotNull() & F.col("actual").isNotNull()))
     return labels.confusion(pairs)
@@ -77,6 +77,9 @@ def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: in
     train = (feats.join(maj.select(F.col("post_id").alias("id"), "label"), "id")
              .where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
              .withColumn("y", (F.col("label") == "Pos").cast("double")))
+    # Every fitting pass (two IDF scans, each L-BFGS step) reads the training
+    # rows; write them once instead of re-cleaning the feed per pass.
+    train = cut_lineage(train)
     path = job_dir(spark, "fit_sentiment_classifier", _run_key(data_dir)) + "/model"
     return classifier.score(classifier.fit(train, path), feats, ["id"])
 
