@@ -85,12 +85,13 @@ def earliest_copy(statuses: DataFrame, fields: dict[str, F.Column],
 
     Copies of an id usually agree, but a re-used or corrupted id can carry a
     different post; taking every field from the copy with the smallest
-    ``created_at`` (then author id, then text) keeps the fields of one copy
-    together and the answer the same on every run.  ``over_copies`` are named
+    ``created_at`` (then author id, then a copy with text, then the text)
+    keeps the fields of one copy together and the answer the same on every
+    run.  ``over_copies`` are named
     aggregations over all copies of the id (for example the largest counter).
     ``min_by`` aggregates partially, so repeated deliveries collapse map-side
     before the shuffle."""
-    order = F.struct(F.col("created_at"), F.col("user.id"), full_text())
+    order = F.struct(F.col("created_at"), F.col("user.id"), full_text().isNull(), full_text())
     picked = F.struct(*[c.alias(name) for name, c in fields.items()])
     extra = over_copies or {}
     return (statuses.groupBy("id")

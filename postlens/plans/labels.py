@@ -199,6 +199,17 @@ SELECT post_id, model, scored_at, logits, predict, label, 2 * predict - 1 AS nor
 FROM latest_scores
 """
 
+MODEL_SCORE_DRIFT_SQL = f"""
+WITH {_LATEST_SCORES_SQL}
+SELECT model, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+       count(*) AS scored, count(label) AS valid,
+       CASE WHEN count(label) > 0 THEN
+         CAST(count(*) FILTER (WHERE label = 'Pos') AS DOUBLE) / count(label) END AS pos_share,
+       avg(predict) FILTER (WHERE label IS NOT NULL) AS mean_predict
+FROM latest_scores
+GROUP BY model, CAST(timezone('UTC', scored_at) AS DATE)
+"""
+
 MODEL_VERSION_AGREEMENT_SQL = f"""
 WITH {_LATEST_SCORES_SQL}
 SELECT a.label AS label_v1, b.label AS label_v2, count(*) AS posts
