@@ -3,6 +3,15 @@
 A data folder holds one Parquet file or directory per table, named
 ``<table>.parquet``.  Reading with the declared schema skips inference and
 lets Catalyst push filters and column pruning into the scan.
+
+The fact tables (statuses, messages, stored documents) carry text whose
+cleaning is the costliest per-row work.  A large table arrives as many files
+and row groups and scans in as many tasks; a small one can be a single row
+group that Spark scans in one task, leaving the other cores idle.  Such a
+scan is spread round-robin over the session's default parallelism, which
+costs one tiny exchange and never applies once the input is large enough to
+fill the cores by itself.  Filters and column pruning still reach the scan,
+since Catalyst pushes them below the repartition.
 """
 
 from __future__ import annotations
@@ -23,16 +32,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the session's cores over all of
+    them; a scan that already fills the cores is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "statuses")
+    return spread(read_table(spark, data_dir, "statuses"))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "messages")
+    return spread(read_table(spark, data_dir, "messages"))
 
 
 def post_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_store")
+    return spread(read_table(spark, data_dir, "post_store"))
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
