@@ -11,11 +11,11 @@ from postlens.functions import text
 from postlens.operators import classifier, labels, model, tagging
 from postlens.operators.enrich import lexicon_sentiment as lexicon_scores
 from postlens.operators.statuses import earliest_copy
-from postlens.plans.log import _run_key, enriched_messages
+from postlens.plans.log import enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import tables
 from postlens.sources.wordlists import vocabulary
-from postlens.workspace import cut_lineage, job_dir
+from postlens.workspace import cut_lineage, job_dir, run_key
 
 
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: in
     # Every fitting pass (two IDF scans, each L-BFGS step) reads the training
     # rows; write them once instead of re-cleaning the feed per pass.
     train = cut_lineage(train)
-    path = job_dir(spark, "fit_sentiment_classifier", _run_key(data_dir)) + "/model"
+    path = job_dir(spark, "fit_sentiment_classifier", run_key(data_dir)) + "/model"
     return classifier.score(classifier.fit(train, path), feats, ["id"])
 
 

@@ -12,8 +12,6 @@ its own output instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,7 @@ from postlens.operators import statuses as st
 from postlens.operators import store
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
-from postlens.workspace import job_dir
-
-
-def _run_key(*parts: str) -> str:
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+from postlens.workspace import job_dir, run_key
 
 
 # ---------------------------------------------------------------- producer
@@ -56,7 +50,7 @@ def decode_wire(log: DataFrame) -> DataFrame:
 
 def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write producer records to the message log and return them decoded."""
-    out = job_dir(spark, "ingest_statuses", _run_key(data_dir))
+    out = job_dir(spark, "ingest_statuses", run_key(data_dir))
     sinks.write_message_log(sinks.wire_records(wire_posts(tables.statuses(spark, data_dir))), out)
     return decode_wire(sinks.read_written(spark, out))
 
@@ -68,7 +62,7 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_dir(spark, "quarantine_bad_messages", _run_key(data_dir))
+    out = job_dir(spark, "quarantine_bad_messages", run_key(data_dir))
     sinks.write_documents(msg.rejects(tables.messages(spark, data_dir)), out)
     return sinks.read_written(spark, out)
 
@@ -100,7 +94,7 @@ def run_enrichment(spark: SparkSession, messages: DataFrame, lex, out_dir: str,
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_dir(spark, "enrich_messages", _run_key(data_dir))
+    out = job_dir(spark, "enrich_messages", run_key(data_dir))
     return run_enrichment(spark, tables.messages(spark, data_dir), load_lexicon(spark, data_dir), out)
 
 
@@ -138,7 +132,7 @@ def backfill_range(spark: SparkSession, messages: DataFrame, stored: DataFrame,
 
 def backfill_message_range(spark: SparkSession, data_dir: str, start: str = "2024-03-08 00:00:00+00:00",
                            end: str = "2024-03-09 00:00:00+00:00") -> DataFrame:
-    out = job_dir(spark, "backfill_message_range", _run_key(data_dir, start, end))
+    out = job_dir(spark, "backfill_message_range", run_key(data_dir, start, end))
     lex = load_lexicon(spark, data_dir)
     return backfill_range(spark, tables.messages(spark, data_dir), tables.post_store(spark, data_dir), lex,
                           start, end, out + "/store")

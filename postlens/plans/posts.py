@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from postlens.functions import brands, terms, text
 from postlens.operators import enrich as enr
 from postlens.operators import statuses as st
-from postlens.sources import tables
+from postlens.sources import sinks, tables
 from postlens.sources.wordlists import Lexicon
+from postlens.workspace import job_dir, run_key
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -43,7 +44,11 @@ def track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.quarantine_reason(tables.statuses(spark, data_dir))
+    """Write statuses the producer cannot use (no text, no language tag), with
+    the reason, to a quarantine table and return what the table holds."""
+    out = job_dir(spark, "quarantine_bad_statuses", run_key(data_dir))
+    sinks.write_documents(st.quarantine_reason(tables.statuses(spark, data_dir)), out)
+    return sinks.read_written(spark, out)
 
 
 def dedup_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +135,36 @@ def enriched_with_author(spark: SparkSession, data_dir: str) -> DataFrame:
 LANGUAGE_FILTER_SQL = """
 SELECT id, lang FROM statuses WHERE lower(trim(lang)) = 'en'
 """
+
+# Java's Unicode white space: ASCII controls and space, U+0085, and the Z categories.
+QUARANTINE_BAD_STATUSES_SQL = r"""
+WITH checked AS (
+    SELECT id, created_at,
+           CASE WHEN coalesce(extended_tweet.full_text, text) IS NULL
+                  OR regexp_matches(coalesce(extended_tweet.full_text, text), '^[\s\x{0B}\x{85}\pZ]*$')
+                THEN 'no_text'
+                WHEN lang IS NULL OR trim(lang) = '' THEN 'no_lang' END AS reason
+    FROM statuses
+)
+SELECT id, created_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+RETWEET_TEXT_SQL = """
+SELECT id, retweeted_status IS NOT NULL AS is_retweet, retweeted_status.id AS retweeted_id,
+       coalesce(retweeted_status.extended_tweet.full_text, retweeted_status.text, '') AS retweet
+FROM statuses
+"""
+
+QUOTED_TEXT_SQL = """
+SELECT id, quoted_status IS NOT NULL AS is_quote, quoted_status.id AS quoted_id,
+       coalesce(quoted_status.extended_tweet.full_text, quoted_status.text, '') AS quoted_tweet
+FROM statuses
+"""
+
+FLATTEN_STATUSES_SQL = """
+SELECT id, created_at, lang, coalesce(extended_tweet.full_text, text) AS full_text,
+       "user".id AS user_id, "user".screen_name AS screen_name,
+       "user".favourites_count AS favourites_count,
+       retweeted_status IS NOT NULL AS is_retweet, quoted_status IS NOT NULL AS is_quote
+FROM statuses
+"""

@@ -8,6 +8,7 @@ every executor.  The library never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -34,6 +35,12 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return os.path.join(checkpoint_dir(spark), "postlens", job, run or uuid.uuid4().hex)
 
 
+def run_key(*parts: str) -> str:
+    """A stable folder name for a run over the given inputs, so a rerun over
+    the same inputs overwrites its own output instead of piling up folders."""
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage, so a
     lost executor recomputes from the checkpoint instead of from the start."""
