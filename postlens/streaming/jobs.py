@@ -135,7 +135,14 @@ def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, che
     Deliveries are deduplicated by id in the state store (no watermark: a post
     may arrive days late and still counts in the hour it was created).  The
     aggregation runs in update mode; each batch writes the hours it changed,
-    and :func:`read_brand_sentiment` takes the latest version of each hour."""
+    and :func:`read_brand_sentiment` takes the latest version of each hour.
+
+    The deduplication state holds one key per post id ever seen, so it grows
+    with the feed; on a cluster, run this job with the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass`` set to
+    ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+    which keeps state on executor disk and checkpoints changes to the shared
+    folder.  The windowed variant below bounds its state with a watermark."""
     posts = _enriched_status_stream(statuses, lex).dropDuplicates(["post_id"])
     enriched = enr.enrich(posts, lex)
     signed = scoring.signed_sentiment("nor_predict", "label")
