@@ -153,3 +153,29 @@ SELECT topic, "partition" AS partition, "offset" + 1 AS gap_start, next_offset -
 FROM nxt
 WHERE next_offset - "offset" > 1
 """
+
+# Hourly lag per partition: a date counts only when the value is a JSON object whose
+# date is a string of the wire form, optionally with an offset that is applied.
+MESSAGE_LAG_REPORT_SQL = r"""
+WITH parsed AS (
+    SELECT "partition", "timestamp", try(json(try(decode(value)))) AS j
+    FROM messages
+), dated AS (
+    SELECT "partition", "timestamp",
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.date') = 'VARCHAR'
+                THEN json_extract_string(j, '$.date') END AS date_text
+    FROM parsed
+), lags AS (
+    SELECT "partition",
+           to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour,
+           (epoch_us("timestamp") - epoch_us(
+               CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?')
+                    THEN try_strptime(CASE WHEN length(date_text) = 19 THEN date_text || '+00:00' ELSE date_text END,
+                                      '%Y-%m-%d %H:%M:%S%z') END)) / 1e6 AS lag
+    FROM dated
+)
+SELECT "partition", hour, count(*) AS messages, count(lag) AS dated, avg(lag) AS mean_lag,
+       max(lag) AS max_lag, count(CASE WHEN lag > 3600 THEN 1 END) AS late
+FROM lags
+GROUP BY "partition", hour
+"""
