@@ -179,3 +179,29 @@ SELECT "partition", hour, count(*) AS messages, count(lag) AS dated, avg(lag) AS
 FROM lags
 GROUP BY "partition", hour
 """
+
+# Messages appended more than an hour after their date, dated by the same rule.
+LATE_MESSAGES_SQL = r"""
+WITH parsed AS (
+    SELECT topic, "partition", "offset", "timestamp", try(json(try(decode(value)))) AS j
+    FROM messages
+), fields AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.post_id') = 'VARCHAR'
+                THEN json_extract_string(j, '$.post_id') END AS post_id,
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.date') = 'VARCHAR'
+                THEN json_extract_string(j, '$.date') END AS date_text
+    FROM parsed
+), dated AS (
+    SELECT topic, "partition", "offset", post_id,
+           CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?')
+                THEN try_strptime(CASE WHEN length(date_text) = 19 THEN date_text || '+00:00' ELSE date_text END,
+                                  '%Y-%m-%d %H:%M:%S%z') END AS date,
+           "timestamp"
+    FROM fields
+)
+SELECT topic, "partition", "offset", post_id, date, "timestamp",
+       (epoch_us("timestamp") - epoch_us(date)) / 1e6 AS lag_seconds
+FROM dated
+WHERE date IS NOT NULL AND (epoch_us("timestamp") - epoch_us(date)) / 1e6 > 3600
+"""
