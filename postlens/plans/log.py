@@ -205,3 +205,32 @@ SELECT topic, "partition", "offset", post_id, date, "timestamp",
 FROM dated
 WHERE date IS NOT NULL AND (epoch_us("timestamp") - epoch_us(date)) / 1e6 > 3600
 """
+
+# Typed fields of every message: strings only when the JSON field is a string, the
+# counter from a JSON integer or a string of digits, nulls for anything else.
+PARSE_MESSAGES_SQL = r"""
+WITH parsed AS (
+    SELECT topic, "partition", "offset", "timestamp", try(json(try(decode(value)))) AS j
+    FROM messages
+), fields AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+           json_type(j, '$.post_id') AS post_id_type, json_extract_string(j, '$.post_id') AS post_id_text,
+           json_type(j, '$.date') AS date_type, json_extract_string(j, '$.date') AS date_text,
+           json_type(j, '$.tweet') AS tweet_type, json_extract_string(j, '$.tweet') AS tweet_text,
+           json_type(j, '$.favourites_count') AS count_type,
+           json_extract_string(j, '$.favourites_count') AS count_text
+    FROM parsed
+)
+SELECT topic, "partition", "offset", "timestamp",
+       CASE WHEN is_object AND post_id_type = 'VARCHAR' THEN post_id_text END AS post_id,
+       CASE WHEN is_object AND date_type = 'VARCHAR'
+                 AND regexp_full_match(date_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?')
+            THEN try_strptime(CASE WHEN length(date_text) = 19 THEN date_text || '+00:00' ELSE date_text END,
+                              '%Y-%m-%d %H:%M:%S%z') END AS date,
+       CASE WHEN is_object AND tweet_type = 'VARCHAR' THEN tweet_text END AS tweet,
+       CASE WHEN is_object AND count_type IN ('BIGINT', 'UBIGINT') THEN try_cast(count_text AS BIGINT)
+            WHEN is_object AND count_type = 'VARCHAR' AND regexp_full_match(count_text, '[0-9]+')
+            THEN try_cast(count_text AS BIGINT) END AS favourites_count
+FROM fields
+"""
