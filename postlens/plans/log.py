@@ -234,3 +234,23 @@ SELECT topic, "partition", "offset", "timestamp",
             THEN try_cast(count_text AS BIGINT) END AS favourites_count
 FROM fields
 """
+
+# Messages that cannot become a post with the first reason that applies.  The value
+# text is decoded as UTF-8; a value that is not valid UTF-8 makes this statement fail.
+QUARANTINE_BAD_MESSAGES_SQL = r"""
+WITH parsed AS (
+    SELECT topic, "partition", "offset", "timestamp", value,
+           try(json(try(decode(value)))) AS j
+    FROM messages
+), reasons AS (
+    SELECT topic, "partition", "offset", "timestamp", value,
+           CASE WHEN value IS NULL THEN 'null_value'
+                WHEN octet_length(value) = 0 THEN 'empty'
+                WHEN NOT coalesce(json_type(j) = 'OBJECT', false) THEN 'bad_json'
+                WHEN json_type(j, '$.tweet') IS DISTINCT FROM 'VARCHAR' THEN 'no_text' END AS reason
+    FROM parsed
+)
+SELECT topic, "partition", "offset", "timestamp", reason, decode(value) AS value_text
+FROM reasons
+WHERE reason IS NOT NULL
+"""
