@@ -48,3 +48,34 @@ FROM post_store
 GROUP BY post_id, date, raw_tweet, tweet, classify, predict, label, favourites_count
 HAVING count(*) >= 2
 """
+
+# Post ids of accepted log messages against the store: present in either, with counts.
+RECONCILE_STORE_WITH_LOG_SQL = r"""
+WITH parsed AS (
+    SELECT value, try(json(try(decode(value)))) AS j
+    FROM messages
+    WHERE topic = 'device_posts'
+), accepted AS (
+    SELECT CASE WHEN json_type(j, '$.post_id') = 'VARCHAR' THEN json_extract_string(j, '$.post_id') END AS post_id
+    FROM parsed
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+      AND coalesce(json_type(j) = 'OBJECT', false)
+      AND json_type(j, '$.tweet') = 'VARCHAR'
+), log_ids AS (
+    SELECT post_id, count(*) AS log_messages
+    FROM accepted
+    WHERE post_id IS NOT NULL AND post_id <> ''
+    GROUP BY post_id
+), store_ids AS (
+    SELECT post_id, count(*) AS store_docs
+    FROM post_store
+    WHERE post_id IS NOT NULL
+    GROUP BY post_id
+)
+SELECT coalesce(l.post_id, s.post_id) AS post_id,
+       l.log_messages IS NOT NULL AS in_log,
+       s.store_docs IS NOT NULL AS in_store,
+       CAST(coalesce(s.store_docs, 0) AS BIGINT) AS store_docs,
+       CAST(coalesce(l.log_messages, 0) AS BIGINT) AS log_messages
+FROM log_ids l FULL OUTER JOIN store_ids s ON l.post_id = s.post_id
+"""
