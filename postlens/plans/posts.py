@@ -168,3 +168,25 @@ SELECT id, created_at, lang, coalesce(extended_tweet.full_text, text) AS full_te
        retweeted_status IS NOT NULL AS is_retweet, quoted_status IS NOT NULL AS is_quote
 FROM statuses
 """
+
+# Statuses whose full text holds every word of a tracked phrase; words are runs of
+# ASCII letters and digits, compared ignoring case.
+TRACK_FILTER_SQL = r"""
+WITH flat AS (
+    SELECT id, coalesce(extended_tweet.full_text, text) AS full_text
+    FROM statuses
+), tokens AS (
+    SELECT id, full_text,
+           list_transform(regexp_extract_all(full_text, '[A-Za-z0-9]+'), lambda t: lower(t)) AS words
+    FROM flat
+)
+SELECT id, full_text
+FROM tokens
+WHERE full_text IS NOT NULL
+  AND len(list_filter(
+        -- The tracked product phrases; a post matches when it holds every word of one.
+        ['iphone 11 pro max', 'iphone', 'airpods pro', 'iphone xs', 'iphone 6', 'iphone se 2020',
+         'macbook pro', 'iphone xs max', 'samsung', 'samsung a50', 'samsung s20', 'samsung a51',
+         'samsung a10', 'samsung s10', 'samsung a20'],
+        lambda p: list_has_all(words, string_split(p, ' ')))) > 0
+"""
