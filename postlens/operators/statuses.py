@@ -69,14 +69,15 @@ def quarantine_reason(statuses: DataFrame) -> DataFrame:
 def dedup_latest_counter(statuses: DataFrame) -> DataFrame:
     """One row per id: the delivery with the largest author counter (nulls lowest).
 
-    The winner is picked by one ``max_by`` aggregation keyed on id, which
-    Spark computes partially before the shuffle.  Ids are post ids, so no key
-    is hot."""
+    The winner is picked by one ``max`` aggregation keyed on id, which Spark
+    computes partially before the shuffle.  Copies tied on the counter are
+    ordered by the whole row, so a rerun (a retried task included) picks the
+    same copy.  Ids are post ids, so no key is hot."""
     cols = statuses.columns
-    order = F.struct(F.col("user.favourites_count").alias("k"))
+    order = F.struct(F.col("user.favourites_count").alias("k"), F.struct(*cols).alias("r"))
     return (statuses.groupBy("id")
-            .agg(F.max_by(F.struct(*cols), order).alias("r"))
-            .select("r.*"))
+            .agg(F.max(order).alias("w"))
+            .select("w.r.*"))
 
 
 def earliest_copy(statuses: DataFrame, fields: dict[str, F.Column],

@@ -75,3 +75,15 @@ def test_dedup_statuses_law(spark, data_root):
             assert c is None or pd.isna(c)
         else:
             assert c == expected
+
+
+def test_dedup_statuses_same_under_any_partitioning(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    runs = []
+    for parts in ("3", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            runs.append(sorted(map(str, posts.dedup_statuses(spark, d).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert runs[0] == runs[1]
