@@ -48,35 +48,36 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-class Shingler:
-    """Hashes of word shingles from running sums over the bytes of a text."""
+class RunningHash:
+    """Hashes of any stretches of a byte string, from running sums over its bytes."""
 
-    def __init__(self, words: int):
-        self.words = words
+    def __init__(self):
         self.powers = self.inverses = np.ones(1, dtype=np.uint64)
 
-    def _grow(self, size: int) -> None:
-        if size > len(self.powers):
+    def sums(self, codes: np.ndarray) -> np.ndarray:
+        if len(codes) >= len(self.powers):
             for name, base in (("powers", BASE), ("inverses", UNBASE)):
-                steps = np.full(2 * size, base, dtype=np.uint64)
+                steps = np.full(2 * len(codes), base, dtype=np.uint64)
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps, dtype=np.uint64))
-
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        """Sorted distinct hashes of the shingles of ``words`` words, A-Z lower-cased; of all
-        words if there are fewer; none without words."""
-        plain = b" ".join(text.lower().split()) if text else b""
-        if not plain:
-            return np.zeros(0, dtype=np.uint64)
-        codes = np.frombuffer(plain, dtype=np.uint8)
-        self._grow(len(codes))
-        sums = np.concatenate((np.zeros(1, dtype=np.uint64),
+        return np.concatenate((np.zeros(1, dtype=np.uint64),
                                np.cumsum(BYTE_VALUES[codes] * self.powers[:len(codes)], dtype=np.uint64)))
-        spaces = np.flatnonzero(codes == 32)
-        starts, ends = np.concatenate(([0], spaces + 1)), np.concatenate((spaces, [len(codes)]))
-        more = min(self.words, len(starts)) - 1
-        starts, ends = starts[:len(starts) - more], ends[more:]
-        return np.unique(mixed((sums[ends] - sums[starts]) * self.inverses[starts]))
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((sums[ends] - sums[starts]) * self.inverses[starts])
+
+
+def shingle_hashes(hashes: RunningHash, text: bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of the shingles of ``words`` words, A-Z lower-cased; of all
+    words if there are fewer; none without words."""
+    plain = b" ".join(text.lower().split()) if text else b""
+    if not plain:
+        return np.zeros(0, dtype=np.uint64)
+    codes = np.frombuffer(plain, dtype=np.uint8)
+    spaces = np.flatnonzero(codes == 32)
+    starts, ends = np.concatenate(([0], spaces + 1)), np.concatenate((spaces, [len(codes)]))
+    more = min(words, len(starts)) - 1
+    return np.unique(hashes.between(hashes.sums(codes), starts[:len(starts) - more], ends[more:]))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -101,10 +102,10 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
 def sketch_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit name of the whole set (``set_a``, ``set_b``) and its band keys."""
     def make_scan():
-        shingles = Shingler(shingle_words)
+        hashes = RunningHash()
 
         def scan(texts):
-            sets = [shingles(t) for t in texts]
+            sets = [shingle_hashes(hashes, t, shingle_words) for t in texts]
             names = [(h.sum(dtype=np.uint64), mixed(h ^ np.uint64(BASE)).sum(dtype=np.uint64)) for h in sets]
             return ([len(h) for h in sets], *[np.array([n[i] for n in names], dtype=np.uint64).view(np.int64) for i in (0, 1)],
                     [band_keys(signature(h)).view(np.int64) if len(h) else [] for h in sets])
@@ -115,8 +116,8 @@ def sketch_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``shingles``, the full set as hashes."""
     def make_scan():
-        shingles = Shingler(shingle_words)
-        return lambda texts: [[shingles(t).view(np.int64) for t in texts]]
+        hashes = RunningHash()
+        return lambda texts: [[shingle_hashes(hashes, t, shingle_words).view(np.int64) for t in texts]]
     return scan_texts(docs, make_scan, "shingles array<long>", keep=["doc_id"])
 
 
