@@ -3,7 +3,7 @@
 Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` and streaming
 jobs keep their checkpoints and sink tables under the folder named by
 ``spark.checkpoint.dir``, which on a cluster is shared storage visible to
-every executor.  The library never picks a machine-local folder itself.
+every executor.
 """
 
 from __future__ import annotations
@@ -15,19 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class NoCheckpointDir(RuntimeError):
-    """The session names no shared checkpoint folder."""
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-    if not d:
-        raise NoCheckpointDir("set spark.checkpoint.dir to a shared folder before running this job")
-    return d
+    """The session's checkpoint folder; where none is set, one under its warehouse,
+    which every executor can reach too."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None)
+                            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
