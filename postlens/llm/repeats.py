@@ -100,7 +100,7 @@ def _suffix_order(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shifted = np.zeros(n, dtype=np.int64)
         shifted[:n - i] = codes[i:].astype(np.int64) + 1
         key = key * 257 + np.where(left > i, shifted, 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranked = key[order]
     # A rank is the first place of its group of equals.
     heads = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
@@ -111,13 +111,11 @@ def _suffix_order(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         # Only groups that still hold several positions are sorted further.
         positions = order[places]
         inside = left[positions] > width
-        follow = np.where(inside, rank[np.minimum(positions + width, n - 1)] + n, positions)
-        group = rank[positions]
-        by = np.lexsort((follow, group))
-        positions, follow, group = positions[by], follow[by], group[by]
+        pair = rank[positions] * (2 * n) + np.where(inside, rank[np.minimum(positions + width, n - 1)] + n, positions)
+        by = np.argsort(pair, kind="stable")
+        positions, pair = positions[by], pair[by]
         order[places] = positions
-        starts = np.concatenate(([True], (follow[1:] != follow[:-1]) | (group[1:] != group[:-1])))
-        heads = np.flatnonzero(starts)
+        heads = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
         sizes = np.diff(np.append(heads, len(places)))
         rank[positions] = np.repeat(places[heads], sizes)
         places = places[np.repeat(sizes > 1, sizes)]
