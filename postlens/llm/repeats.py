@@ -63,8 +63,8 @@ def pieces_of(hashes: RunningHash, text: bytes | None, length: int) -> tuple[np.
     return anchors[smallest[first].astype(np.int64)], first, last, hashes.between(sums, first, last + length)
 
 
-def matching_statistics(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Longest match of every position with any other position.
+def matching_statistics(codes: np.ndarray, ends: np.ndarray, least: int = 1) -> np.ndarray:
+    """Longest match of every position with any other position; what is under ``least`` may come out shorter.
 
     ``codes`` are the bytes of all passages; ``ends`` says for each position where its passage ends."""
     n = len(codes)
@@ -78,8 +78,12 @@ def matching_statistics(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # The lower neighbour's samples lie at the heads of runs, the upper neighbour's at their tails.
     for own, other in ((order[1:], order[:-1]), (order[:-1], order[1:])):
         head, tail = own[new_run], other[new_run]
-        length = np.zeros(len(head), dtype=np.int64)
         most = np.minimum(ends[head] - head, ends[tail] - tail)
+        enough = np.flatnonzero(most >= least)
+        a, b = head[enough], tail[enough]
+        enough = enough[hashes.between(sums, a, a + least) == hashes.between(sums, b, b + least)]
+        head, tail, most = head[enough], tail[enough], most[enough]
+        length = np.full(len(head), least)
         for width in (1 << np.arange(int(most.max(initial=1)).bit_length() - 1, -1, -1)).tolist():
             longer = np.flatnonzero(length + width <= most)
             a, b = head[longer] + length[longer], tail[longer] + length[longer]
@@ -147,7 +151,7 @@ def _index_blocks(length: int):
             return
         sizes = np.array([len(p) for p in parts])
         bounds = np.cumsum(sizes)
-        matches = matching_statistics(np.frombuffer(b"".join(parts), dtype=np.uint8), np.repeat(bounds, sizes))
+        matches = matching_statistics(np.frombuffer(b"".join(parts), dtype=np.uint8), np.repeat(bounds, sizes), length)
         out = []
         for doc, first, begin, end in zip(docs, firsts, (bounds - sizes).tolist(), bounds.tolist(), strict=True):
             starts = np.flatnonzero(matches[begin:end] >= length)
@@ -168,13 +172,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
         def scan(part):
             cuts = [pieces_of(hashes, t, length) for t in part]
-            return [[{"anchor": a, "first": b, "last": c, "piece": d} for a, b, c, d in
-                     zip(k.view(np.int64).tolist(), f.tolist(), e.tolist(), h.view(np.int64).tolist(), strict=True)]
-                    for k, f, e, h in cuts],
+            return [[c[i].view(np.int64) for c in cuts] for i in range(4)]
         return scan
 
-    pieces = scan_texts(texts, cut, "pieces array<struct<anchor: long, first: int, last: int, piece: long>>", keep=["doc"])
-    pieces = pieces.select("doc", F.inline("pieces"))
+    names = ["anchor", "first", "last", "piece"]
+    pieces = scan_texts(texts, cut, "anchor array<long>, first array<int>, last array<int>, piece array<long>", keep=["doc"])
+    pieces = pieces.select("doc", F.inline(F.arrays_zip(*names)))
     shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
     suspects = cut_lineage(pieces.join(shared, "anchor"))
     kinds = suspects.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last")).alias("one"))
