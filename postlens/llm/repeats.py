@@ -63,6 +63,21 @@ def pieces_of(hashes: RunningHash, text: bytes | None, length: int) -> tuple[np.
     return anchors[smallest[first].astype(np.int64)], first, last, hashes.between(sums, first, last + length)
 
 
+def _distinct_pieces(anchor: np.ndarray, first: np.ndarray, last: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry per different piece of a text, with the times it occurs, so that a text
+    repeating a phrase a thousand times brings it once.  What the text itself repeats is
+    added as ranges of starts with 0 times."""
+    _, index, inverse, times = np.unique(piece, return_index=True, return_inverse=True, return_counts=True)
+    if len(index) == len(piece):
+        return anchor, first, last, piece, np.ones(len(piece), dtype=np.int64)
+    own = np.flatnonzero(times[inverse] > 1)
+    begins = np.concatenate(([True], first[own][1:] != last[own][:-1] + 1))
+    ranges = first[own][begins], last[own][np.append(begins[1:], True)]
+    none = np.zeros(len(ranges[0]), dtype=np.int64)
+    return (np.append(anchor[index], piece[own][begins]), np.append(first[index], ranges[0]), np.append(last[index], ranges[1]),
+            np.append(piece[index], piece[own][begins]), np.append(times, none))
+
+
 def matching_statistics(codes: np.ndarray, ends: np.ndarray, least: int = 1) -> np.ndarray:
     """Longest match of every position with any other position; what is under ``least`` may come out shorter.
 
@@ -171,19 +186,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         hashes = RunningHash()
 
         def scan(part):
-            cuts = [pieces_of(hashes, t, length) for t in part]
-            return [[c[i].view(np.int64) for c in cuts] for i in range(4)]
+            cuts = [_distinct_pieces(*pieces_of(hashes, t, length)) for t in part]
+            return [[c[i].view(np.int64) for c in cuts] for i in range(5)]
         return scan
 
-    names = ["anchor", "first", "last", "piece"]
-    pieces = scan_texts(texts, cut, "anchor array<long>, first array<int>, last array<int>, piece array<long>", keep=["doc"])
+    names = ["anchor", "first", "last", "piece", "times"]
+    pieces = scan_texts(texts, cut, "anchor array<long>, first array<int>, last array<int>, piece array<long>, times array<int>", keep=["doc"])
     pieces = pieces.select("doc", F.inline(F.arrays_zip(*names)))
-    shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-    suspects = cut_lineage(pieces.join(shared, "anchor"))
-    kinds = suspects.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last")).alias("one"))
+    shared = pieces.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1)
+    suspects = cut_lineage(pieces.join(shared, "anchor", "left").where(F.col("n").isNotNull() | (F.col("times") == 0)).drop("n"))
+    kinds = (suspects.where(F.col("times") > 0).groupBy("anchor", "piece")
+             .agg(F.sum("times").alias("n"), F.min(F.struct("doc", "first", "last")).alias("one")))
     kinds = cut_lineage(kinds)
     copied = suspects.join(kinds.where(F.col("n") > 1).select("anchor", "piece"), ["anchor", "piece"])
-    settled = copied.select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    settled = (copied.select("doc", "first", "last").unionByName(suspects.where(F.col("times") == 0).select("doc", "first", "last"))
+               .select("doc", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
 
     surroundings = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1)
     open_pieces = (kinds.join(surroundings, "anchor").select("one.*", "anchor", (F.col("kinds") > CROWDED).alias("crowded"))
