@@ -20,6 +20,9 @@ from postlens.workspace import cut_lineage
 #: Hashes have this many bits; each refinement splits a bucket into 2**LEVEL_BITS finer ones.
 HASH_BITS, LEVEL_BITS = 60, 12
 
+#: More sources than this are joined by a shuffle, in which Spark splits skewed ones.
+BROADCAST_SOURCES = 100_000
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -37,6 +40,12 @@ def sized(docs: DataFrame) -> list[F.Column]:
             F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("__hash")]
 
 
+def per_source(table: DataFrame) -> DataFrame:
+    """A table of one short row per source, broadcast if it is known to be small, so that a
+    source with a third of all documents needn't pass through one task."""
+    return F.broadcast(table) if table.count() <= BROADCAST_SOURCES else table
+
+
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float, most_repeats: int) -> DataFrame:
     """Budget of each source: ``share`` of all words, dealt out by weight; no source
     gets more than ``most_repeats`` times its words, and what it can't use goes to
@@ -69,7 +78,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     bits = HASH_BITS
     while bits > 0:
         bits -= LEVEL_BITS
-        inside = (sizes.join(open_buckets.select("__source", "low"), "__source")
+        inside = (sizes.join(per_source(open_buckets.select("__source", "low")), "__source")
                   .withColumn("bucket", F.shiftright(F.col("__hash") - F.col("low"), bits))
                   .where((F.col("bucket") >= 0) & (F.col("bucket") < 2 ** LEVEL_BITS)))
         histogram = inside.groupBy("__source", "bucket").agg(F.sum("__size").alias("words"), F.count(F.lit(1)).alias("n"))
@@ -104,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_re
     limits = hash_thresholds(sizes, source_targets(sizes, named, share, most_repeats))
     limits = limits.select("__source", *[F.col(c).alias(f"__{c}") for c in limits.columns[1:]])
     copies = F.col("__passes") + (F.col("__hash") < F.col("__below")).cast("bigint")
-    return rows.join(limits, "__source").select(
+    return rows.join(per_source(limits), "__source").select(
         *[F.col(f"`{c}`") for c in without(docs, ["size", "source_size", "target", "copies"])],
         F.col("__size").alias("size"), F.col("__source_size").alias("source_size"),
         F.col("__target").alias("target"), copies.alias("copies"))
