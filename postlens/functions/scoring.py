@@ -48,9 +48,8 @@ def signed_sentiment(nor_predict: Column | str, label: Column | str) -> Column:
 
 def count_in(tok: Column, words: list[str]) -> Column:
     """Number of tokens, with repetition, that are in ``words``."""
-    if not words:
-        return F.when(tok.isNotNull(), F.lit(0).cast("bigint"))
-    return F.size(F.filter(tok, lambda t: t.isin(words))).cast("bigint")
+    hits = F.size(F.filter(tok, lambda t: t.isin(words))) if words else F.lit(0)
+    return F.when(tok.isNotNull(), hits.cast("bigint"))
 
 
 def lexicon_logits(tok: Column, negative: list[str], positive: list[str]) -> Column:

@@ -1,7 +1,6 @@
 """Wire records: JSON encoding and decoding, dates and counters, UTC time buckets.
 
-Message values are parsed with ``try_parse_json`` into a VARIANT, which keeps
-each field's JSON type.  That lets the parser tell a string ``tweet`` from a
+Message fields are parsed as VARIANT, which keeps each field's JSON type.  That lets the parser tell a string ``tweet`` from a
 number, and a JSON integer counter from a float, without any Python.
 
 Time helpers work on epoch seconds, so days and hours are UTC whatever the
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import _col
 
-WIRE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?$"
+WIRE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?\z"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -38,8 +37,10 @@ def utc_bucket(ts: Column | str, seconds: int) -> Column:
 
 def utc_string(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an instant, in UTC."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    part = lambda size, most: F.lpad(F.pmod(F.floor(seconds / size), F.lit(most)).cast("string"), 2, "0")
+    return F.concat(day.cast("string"), F.lit(" "), F.concat_ws(":", part(3600, 24), part(60, 60), part(1, 60)))
 
 
 def parse_wire_date(s: Column | str, allow_offset: bool = True) -> Column:
@@ -47,7 +48,7 @@ def parse_wire_date(s: Column | str, allow_offset: bool = True) -> Column:
     ``+HH:MM`` or ``-HH:MM`` that is applied.  Anything else, impossible dates
     included, gives null."""
     c = _col(s)
-    pattern = WIRE_DATE_PATTERN if allow_offset else r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+    pattern = WIRE_DATE_PATTERN if allow_offset else r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
     with_offset = F.when(F.length(c) == 19, F.concat(c, F.lit("+00:00"))).otherwise(c)
     parsed = F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return F.when(c.rlike(pattern), parsed)
@@ -56,7 +57,13 @@ def parse_wire_date(s: Column | str, allow_offset: bool = True) -> Column:
 def digits_to_long(s: Column | str) -> Column:
     """BIGINT of a string of ASCII digits; null otherwise or on overflow."""
     c = _col(s)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
+
+
+def decimal_to_double(s: Column | str) -> Column:
+    """DOUBLE of a decimal number written as text; null otherwise, as for ``NaN`` or ``0.9d``."""
+    c = _col(s)
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), c.try_cast("double"))
 
 
 # ---------------------------------------------------------------- decoding
@@ -66,58 +73,52 @@ def decode_value(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
-def parse_value(value: Column | str) -> Column:
-    """VARIANT of a JSON value; null for null, empty, invalid UTF-8 or bad JSON."""
-    v = _col(value)
-    return F.when(F.is_valid_utf8(v), F.try_parse_json(v.cast("string")))
+#: The wire fields, each keeping its JSON type.
+_FIELDS = "struct<post_id: variant, date: variant, tweet: variant, favourites_count: variant>"
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def _enveloped(value: Column) -> Column:
+    """The value parsed inside an envelope with a closing mark, which is lost when the
+    value is cut, followed by more text, or more than one value.  Unknown fields are
+    ignored, and of a repeated key the last counts."""
+    envelope = F.concat(F.lit('{"value":['), value.cast("string"), F.lit('],"whole":true}'))
+    return F.from_json(F.when(F.is_valid_utf8(value), envelope), f"value array<{_FIELDS}>, whole boolean")
 
 
-def field_type(variant: Column, name: str) -> Column:
-    """JSON type name of a top-level field, null when the field is missing."""
-    return F.schema_of_variant(F.try_variant_get(variant, "$." + name, "variant"))
+def _is_string(field: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False))
 
 
-def string_field(variant: Column, name: str) -> Column:
-    """A top-level field when it is a JSON string, else null."""
-    return F.when(field_type(variant, name) == "STRING", F.try_variant_get(variant, "$." + name, "string"))
+def _text_of(field: Column) -> Column:
+    """A field that is a JSON string, else null."""
+    return F.when(_is_string(field), F.try_variant_get(field, "$", "string"))
 
 
-def counter_field(variant: Column, name: str) -> Column:
+def _counter_of(field: Column) -> Column:
     """A JSON integer, or a string of ASCII digits, as BIGINT; else null."""
-    t = field_type(variant, name)
-    as_int = F.try_variant_get(variant, "$." + name, "bigint")
-    as_text = F.try_variant_get(variant, "$." + name, "string")
-    return (F.when(t.isin(_INTEGER_TYPES), as_int)
-            .when(t == "STRING", F.when(as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))))
-
-
-def wire_fields(value: Column | str) -> dict[str, Column]:
-    """post_id, date, tweet and favourites_count of a message value."""
-    v = parse_value(value)
-    obj = is_object(v)
-    return {
-        "post_id": F.when(obj, string_field(v, "post_id")),
-        "date": F.when(obj, parse_wire_date(string_field(v, "date"))),
-        "tweet": F.when(obj, string_field(v, "tweet")),
-        "favourites_count": F.when(obj, counter_field(v, "favourites_count")),
-    }
-
-
-def reject_reason(value: Column | str) -> Column:
-    """Why a message cannot become a post, or null when it can: ``null_value``,
-    ``empty``, ``bad_json`` (invalid UTF-8, invalid JSON, or not an object),
-    ``no_text`` (tweet missing, null or not a string)."""
+    return (F.when(F.schema_of_variant(field).isin(_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
+            .otherwise(digits_to_long(_text_of(field))))
+
+
+def decoded(value: Column | str) -> Column:
+    """One struct in an array, for ``inline``: post_id, date, tweet, favourites_count and reason.
+
+    ``reason`` says why a message cannot become a post, or is null when it can: ``null_value``,
+    ``empty``, ``bad_json`` (invalid UTF-8, invalid JSON, or not an object), ``no_text`` (tweet
+    missing, null or not a string).  Going through an array parses each value once,
+    however many fields and filters use it."""
     raw = _col(value)
-    v = parse_value(raw)
-    return (F.when(raw.isNull(), F.lit("null_value"))
-            .when(F.length(raw) == 0, F.lit("empty"))
-            .when(~is_object(v), F.lit("bad_json"))
-            .when(field_type(v, "tweet") != "STRING", F.lit("no_text"))
-            .when(field_type(v, "tweet").isNull(), F.lit("no_text")))
+
+    def fields(envelope: Column) -> Column:
+        v = F.when(envelope["whole"] & (F.size(envelope["value"]) == 1), F.get(envelope["value"], F.lit(0)))
+        reason = (F.when(raw.isNull(), F.lit("null_value"))
+                  .when(F.length(raw) == 0, F.lit("empty"))
+                  .when(v.isNull(), F.lit("bad_json"))
+                  .when(~_is_string(v["tweet"]), F.lit("no_text")))
+        return F.struct(_text_of(v["post_id"]).alias("post_id"), parse_wire_date(_text_of(v["date"])).alias("date"),
+                        _text_of(v["tweet"]).alias("tweet"), _counter_of(v["favourites_count"]).alias("favourites_count"),
+                        reason.alias("reason"))
+    return F.transform(F.array(_enveloped(raw)), fields)
 
 
 # ---------------------------------------------------------------- encoding

@@ -9,6 +9,8 @@ skew-join handling splits them across tasks.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from postlens.workspace import cut_lineage
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (treated as
@@ -28,7 +30,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
            .where(F.col("src") != F.col("dst")).distinct())
     und = cut_lineage(und)
     labels = cut_lineage(vertices.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         hooked = (und.join(labels.withColumnRenamed("v", "src"), "src")
                   .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
         step = (labels.join(hooked, "v", "left")
@@ -41,12 +43,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jump
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     ``edges`` holds distinct ``src``/``dst`` pairs.  Iterates until the L1 change
@@ -64,7 +65,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                                 F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     cached = None
-    for i in range(max_rounds):
+    for i in count():
         contrib = (e.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -84,7 +85,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks.select("v", "rank")
 
 
-def follow_pointers(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_pointers(links: DataFrame) -> DataFrame:
     """Walk ``id -> next`` pointers to the end of each chain by pointer doubling.
 
     ``links`` has ``id`` and ``next`` for every vertex that points somewhere.
@@ -99,9 +100,7 @@ def follow_pointers(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = cut_lineage(state.join(pointer_ids, "tgt", "left")
                         .select("id", "tgt", "depth", F.coalesce("end", F.lit(True)).alias("done")))
     open_walks = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_walks == 0:
-            break
+    while open_walks:
         nxt = state.select(F.col("id").alias("tgt"), F.col("tgt").alias("tgt2"),
                            F.col("depth").alias("d2"), F.col("done").alias("done2"))
         stepped = state.join(nxt, "tgt", "left").select(

@@ -10,21 +10,19 @@ from postlens.functions import wire
 TOPIC = "device_posts"
 
 
-def parse(messages: DataFrame) -> DataFrame:
-    """Typed wire fields of every message; unparseable values give nulls."""
-    f = wire.wire_fields("value")
-    return messages.select("topic", "partition", "offset", "timestamp",
-                           f["post_id"].alias("post_id"), f["date"].alias("date"),
-                           f["tweet"].alias("tweet"), f["favourites_count"].alias("favourites_count"))
+def decoded(messages: DataFrame) -> DataFrame:
+    """Messages with their wire fields and reject reason; unparseable values give null fields."""
+    return messages.select("topic", "partition", "offset", "timestamp", "value", F.inline(wire.decoded("value")))
 
 
-def with_reason(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("reason", wire.reject_reason("value"))
+def parse(messages: DataFrame) -> DataFrame:
+    """Typed wire fields of every message; unparseable values give nulls."""
+    return decoded(messages).drop("value", "reason")
 
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot become a post, with the first reason that applies."""
-    return (with_reason(messages).where(F.col("reason").isNotNull())
+    return (decoded(messages).where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "timestamp", "reason",
                     wire.decode_value("value").alias("value_text")))
 
@@ -35,14 +33,11 @@ def accepted(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
     ``post_id`` is the JSON post_id when a non-empty string, else
     ``topic:partition:offset``."""
     src = messages.where(F.col("topic") == topic) if topic else messages
-    ok = with_reason(src).where(F.col("reason").isNull())
-    f = wire.wire_fields("value")
-    key = F.when((f["post_id"].isNotNull()) & (f["post_id"] != ""), f["post_id"]).otherwise(
+    key = F.when(F.col("post_id") != "", F.col("post_id")).otherwise(
         F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")))
-    return ok.select(key.alias("post_id"), f["date"].alias("date"), f["tweet"].alias("raw_tweet"),
-                     f["favourites_count"].alias("favourites_count"),
-                     "topic", "partition", "offset", "timestamp",
-                     f["post_id"].alias("json_post_id"))
+    return (decoded(src).where(F.col("reason").isNull())
+            .select(key.alias("post_id"), "date", F.col("tweet").alias("raw_tweet"), "favourites_count",
+                    "topic", "partition", "offset", "timestamp", F.col("post_id").alias("json_post_id")))
 
 
 def latest_per_post(posts: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def reload(store: DataFrame) -> DataFrame:
         F.col("kept_id").alias("_id"), "post_id",
         wire.parse_wire_date("date", allow_offset=False).alias("date"),
         "raw_tweet", "tweet", "classify",
-        F.col("predict").try_cast("double").alias("predict"),
+        wire.decimal_to_double("predict").alias("predict"),
         "label",
         wire.digits_to_long("favourites_count").alias("favourites_count"),
     )
