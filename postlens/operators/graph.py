@@ -34,15 +34,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         hooked = (und.join(labels.withColumnRenamed("v", "src"), "src")
                   .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nl")))
         step = (labels.join(hooked, "v", "left")
-                .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("v", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left")
-                .select(F.col("a.v").alias("v"),
+                .select(F.col("a.v").alias("v"), F.col("a.old").alias("old"),
                         F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
         jump = cut_lineage(jump)
-        changed = (jump.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jump
-        if changed == 0:
+        labels = jump.select("v", "label")
+        if jump.where(F.col("label") != F.col("old")).isEmpty():
             return labels
 
 
