@@ -22,7 +22,12 @@ def parse(messages: DataFrame) -> DataFrame:
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot become a post, with the first reason that applies."""
-    return (decoded(messages).where(F.col("reason").isNotNull())
+    return rejects_of(decoded(messages))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The rejects among messages that :func:`decoded` has parsed."""
+    return (parsed.where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "timestamp", "reason",
                     wire.decode_value("value").alias("value_text")))
 
@@ -32,10 +37,15 @@ def accepted(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
 
     ``post_id`` is the JSON post_id when a non-empty string, else
     ``topic:partition:offset``."""
-    src = messages.where(F.col("topic") == topic) if topic else messages
+    return accepted_of(decoded(messages), topic)
+
+
+def accepted_of(parsed: DataFrame, topic: str | None = TOPIC) -> DataFrame:
+    """The accepted posts among messages that :func:`decoded` has parsed."""
+    src = parsed.where(F.col("topic") == topic) if topic else parsed
     key = F.when(F.col("post_id") != "", F.col("post_id")).otherwise(
         F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")))
-    return (decoded(src).where(F.col("reason").isNull())
+    return (src.where(F.col("reason").isNull())
             .select(key.alias("post_id"), "date", F.col("tweet").alias("raw_tweet"), "favourites_count",
                     "topic", "partition", "offset", "timestamp", F.col("post_id").alias("json_post_id")))
 

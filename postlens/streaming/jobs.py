@@ -9,7 +9,7 @@ was written but not committed, neither loses nor repeats rows:
   each batch exactly once;
 * ``foreachBatch`` sinks write each batch to its own folder keyed by batch id
   in overwrite mode, so a replayed batch replaces its own output; readers
-  resolve the latest version of each key across batches.
+  combine the batches.
 
 ``trigger`` is a processing-time interval (20 seconds by default) or
 ``"available_now"`` to drain what has landed and stop, for backfills and tests.
@@ -18,12 +18,14 @@ was written but not committed, neither loses nor repeats rows:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions import brands, scoring, text, wire
+from postlens.functions import scoring, text, wire
 from postlens.operators import enrich as enr
 from postlens.operators import messages as msg
 from postlens.operators import statuses as st
@@ -70,15 +72,18 @@ def _require(checkpoint: str) -> str:
 
 # ---------------------------------------------------------------- producer
 
-def start_ingest(statuses: DataFrame, log_path: str, checkpoint: str,
-                 trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Stream in-scope statuses into the message log as JSON wire records."""
+def start_ingest(statuses: DataFrame, log_path: str | None, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                 fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
+    """Stream in-scope statuses into the message log as JSON wire records.
+
+    ``log_path`` is the folder of a file format; ``fmt='kafka'`` takes ``topic``
+    and ``kafka.bootstrap.servers`` in ``options`` instead."""
     from postlens.plans.log import wire_posts
 
     records = sinks.wire_records(wire_posts(statuses))
-    w = (records.writeStream.format("parquet").option("path", log_path)
+    w = (records.writeStream.format(fmt).options(**(options or {}))
          .option("checkpointLocation", _require(checkpoint)).outputMode("append"))
-    return _trigger(w, trigger).start()
+    return _trigger(w.option("path", log_path) if log_path else w, trigger).start()
 
 
 # ---------------------------------------------------------------- consumer
@@ -87,85 +92,146 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
+#: Log position of a document's message; of two documents of a post, the greater one is newer.
+POSITION = ("timestamp", "partition", "offset")
+
+
 def start_enrich(messages: DataFrame, lex: Lexicon, store_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: str = DEFAULT_TRIGGER, scorer=None) -> StreamingQuery:
+                 trigger: str = DEFAULT_TRIGGER, scorer=None, compact_every: int = 100,
+                 write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Append-mode micro-batches from the message log to the document store.
 
-    Each batch keeps the latest message per post_id, enriches it and writes the
-    documents, with their log position, under the batch's own folder; rejects
-    go to the quarantine folder the same way.  :func:`read_documents` resolves
-    the store view: the latest version of each post_id across batches."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = msg.latest_per_post(msg.accepted(batch))
-        docs = enr.enrich(posts, lex, scorer, carry=("timestamp", "partition", "offset"))
-        sinks.write_documents(docs, _batch_dir(store_path, batch_id))
-        sinks.write_documents(msg.rejects(batch), _batch_dir(quarantine_path, batch_id))
-
-    w = (messages.writeStream.foreachBatch(write_batch)
+    Each batch keeps the latest message per post_id, enriches it and upserts the
+    documents; rejects go to the batch's folder under ``quarantine_path``.  The
+    default store is made of files: see :func:`upsert_batch`.  For a database,
+    ``write_batch(documents, batch_id)`` upserts by post_id instead; documents
+    carry their log position, by which it can leave newer ones in place."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs come from one reading and parsing of the batch.
+        parsed = msg.decoded(batch).persist()
+        try:
+            docs = enr.enrich(msg.latest_per_post(msg.accepted_of(parsed)), lex, scorer, carry=POSITION)
+            if write_batch:
+                write_batch(docs, batch_id)
+            else:
+                upsert_batch(docs, store_path, batch_id, compact_every)
+            sinks.write_documents(msg.rejects_of(parsed), _batch_dir(quarantine_path, batch_id))
+        finally:
+            parsed.unpersist()
+
+    w = (messages.writeStream.foreachBatch(write)
          .option("checkpointLocation", _require(checkpoint)).outputMode("append"))
     return _trigger(w, trigger).start()
 
 
-def read_documents(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current store: for each post_id, the document from the latest message."""
-    docs = spark.read.parquet(store_path)
-    order = F.struct("timestamp", "partition", "offset")
-    cols = [c for c in enr.ENRICHED_COLUMNS if c != "post_id"]
-    return (docs.groupBy("post_id").agg(F.max_by(F.struct(*cols), order).alias("d"))
-            .select("post_id", *[F.col("d." + c).alias(c) for c in cols]))
+def upsert_batch(docs: DataFrame, store_path: str, batch_id: int, compact_every: int) -> None:
+    """Add a batch's documents to a store of files.
+
+    A batch writes only its own documents, as a change.  Every ``compact_every``
+    batches, the newest document of each post is written as a new base, so a
+    read covers one base and the changes since, and the cost of rewriting the
+    store is shared by many batches."""
+    sinks.write_documents(docs, _batch_dir(os.path.join(store_path, "kind=change"), batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        sinks.write_documents(_newest(docs.sparkSession, store_path),
+                              _batch_dir(os.path.join(store_path, "kind=base"), batch_id))
+
 
+def _newest(spark: SparkSession, store_path: str) -> DataFrame:
+    """The newest document of each post, with its log position.
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).drop("batch")
+    A base is complete once a later batch has begun, so only bases older than
+    the last change are read; one that is being written is never seen."""
+    rows = spark.read.parquet(store_path)
+    is_base = F.col("kind") == "base"
+    last = rows.where(~is_base).agg(F.max("batch")).first()[0]
+    base = rows.where(is_base & (F.col("batch") < F.lit(last))).agg(F.max("batch")).first()[0]
+    if base is not None:
+        rows = rows.where((is_base & (F.col("batch") == base)) | (~is_base & (F.col("batch") > base)))
+    else:
+        rows = rows.where(~is_base)
+    cols = [c for c in (*enr.ENRICHED_COLUMNS, *POSITION) if c != "post_id"]
+    return (rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.struct(*POSITION)).alias("d"))
+            .select("post_id", *[F.col("d")[c].alias(c) for c in cols]))
+
+
+def read_documents(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current store: for each post_id, the document from the latest message."""
+    return _newest(spark, store_path).drop(*POSITION)
 
 
 # ---------------------------------------------------------------- brand sentiment
 
-def _enriched_status_stream(statuses: DataFrame, lex: Lexicon) -> DataFrame:
-    posts = st.in_scope(statuses).select(
+def _post_stream(statuses: DataFrame) -> DataFrame:
+    return st.in_scope(statuses).select(
         F.col("id").alias("post_id"), F.col("created_at").alias("date"),
         text.full_text().alias("raw_tweet"), F.col("user.favourites_count").alias("favourites_count"))
-    return posts
+
+
+_NO_VALUE = -2 ** 63  # Stands for a null date or author, which come first.
+_COPY_FIELDS = ["created", "author", "raw_tweet"]
+_COPY = "created long, author long, raw_tweet string"
+
+
+def _revised(key: tuple, copies: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the earliest copy of a post.  A better copy adds itself and takes back the one before."""
+    before = tuple(state.get) if state.exists else None
+    best = min([row for part in copies for row in part[_COPY_FIELDS].itertuples(index=False, name=None)]
+               + ([before] if before else []))
+    if best != before:
+        state.update(best)
+        changes = [(*best, 1)] + ([(*before, -1)] if before else [])
+        yield pd.DataFrame(changes, columns=[*_COPY_FIELDS, "change"])
 
 
 def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, checkpoint: str,
                           trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Hourly brand sentiment kept up to date as statuses stream in.
 
-    Deliveries are deduplicated by id in the state store (no watermark: a post
-    may arrive days late and still counts in the hour it was created).  The
-    aggregation runs in update mode; each batch writes the hours it changed,
-    and :func:`read_brand_sentiment` takes the latest version of each hour.
+    Every post counts once, in the hour of its earliest copy, however late that
+    copy arrives.  The state holds that copy; when an earlier one comes, the
+    post leaves the hour and brand it counted in and enters the new one.  Each
+    batch writes by how much it changes its hours, and
+    :func:`read_brand_sentiment` adds the changes up.
 
-    The deduplication state holds one key per post id ever seen, so it grows
-    with the feed; on a cluster, run this job with the RocksDB state store
+    The state holds one copy per post id ever seen, so it grows with the feed;
+    on a cluster, run this job with the RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass`` set to
     ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
     which keeps state on executor disk and checkpoints changes to the shared
     folder.  The windowed variant below bounds its state with a watermark."""
-    posts = _enriched_status_stream(statuses, lex).dropDuplicates(["post_id"])
-    enriched = enr.enrich(posts, lex)
-    signed = scoring.signed_sentiment("nor_predict", "label")
-    agg = (enriched.groupBy(F.col("classify").alias("brand"), wire.utc_hour("date").alias("hour"))
-           .agg(F.count(F.lit(1)).alias("posts"),
-                F.count(F.when(F.col("label") == "Pos", 1)).alias("pos_posts"),
-                F.count(F.when(F.col("label") == "Neg", 1)).alias("neg_posts"),
-                F.avg(signed).alias("mean_signed"),
-                F.avg("predict").alias("mean_predict")))
+    copies = st.in_scope(statuses).select(
+        "id", F.coalesce(F.unix_micros("created_at"), F.lit(_NO_VALUE)).alias("created"),
+        F.coalesce("user.id", F.lit(_NO_VALUE)).alias("author"), text.full_text().alias("raw_tweet"))
+    changes = copies.groupBy("id").applyInPandasWithState(
+        _revised, _COPY + ", change long", _COPY, "update", "NoTimeout")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_documents(batch.withColumn("version", F.lit(batch_id)), _batch_dir(sink_path, batch_id))
-
-    w = (agg.writeStream.foreachBatch(write_batch)
+        posts = batch.select(
+            F.lit(None).cast("string").alias("post_id"), F.lit(None).cast("long").alias("favourites_count"),
+            F.timestamp_micros(F.nullif("created", F.lit(_NO_VALUE))).alias("date"), "raw_tweet", "change")
+        signed, change = scoring.signed_sentiment("nor_predict", "label"), F.col("change")
+        hours = (enr.enrich(posts, lex, carry=("change",))
+                 .groupBy(F.col("classify").alias("brand"), wire.utc_hour("date").alias("hour"))
+                 .agg(F.sum("change").alias("posts"),
+                      F.sum(F.when(F.col("label") == "Pos", change).otherwise(0)).alias("pos_posts"),
+                      F.sum(F.when(F.col("label") == "Neg", change).otherwise(0)).alias("neg_posts"),
+                      F.sum(signed * change).alias("signed"), F.sum(F.col("predict") * change).alias("predict")))
+        sinks.write_documents(hours, _batch_dir(sink_path, batch_id))
+
+    w = (changes.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", _require(checkpoint)).outputMode("update"))
     return _trigger(w, trigger).start()
 
 
 def read_brand_sentiment(spark: SparkSession, sink_path: str) -> DataFrame:
-    rows = spark.read.parquet(sink_path)
-    cols = ["posts", "pos_posts", "neg_posts", "mean_signed", "mean_predict"]
-    return (rows.groupBy("brand", "hour").agg(F.max_by(F.struct(*cols), "version").alias("r"))
-            .select("brand", "hour", *[F.col("r." + c).alias(c) for c in cols]))
+    """Brand sentiment of every hour that has posts, from the changes of all batches."""
+    totals = (spark.read.parquet(sink_path).groupBy("brand", "hour")
+              .agg(*[F.sum(c).alias(c) for c in ("posts", "pos_posts", "neg_posts", "signed", "predict")]))
+    return (totals.where(F.col("posts") > 0)
+            .select("brand", "hour", "posts", "pos_posts", "neg_posts",
+                    (F.col("signed") / F.col("posts")).alias("mean_signed"),
+                    (F.col("predict") / F.col("posts")).alias("mean_predict")))
 
 
 def start_brand_sentiment_windowed(statuses: DataFrame, lex: Lexicon, sink_path: str, checkpoint: str,
@@ -176,7 +242,7 @@ def start_brand_sentiment_windowed(statuses: DataFrame, lex: Lexicon, sink_path:
     Append mode emits each window once, after the watermark passes its end;
     rows older than the watermark are dropped, and deliveries are deduplicated
     within the watermark, so state stays bounded."""
-    posts = (_enriched_status_stream(statuses, lex)
+    posts = (_post_stream(statuses)
              .withWatermark("date", watermark)
              .dropDuplicatesWithinWatermark(["post_id"]))
     enriched = enr.enrich(posts, lex)
@@ -191,8 +257,3 @@ def start_brand_sentiment_windowed(statuses: DataFrame, lex: Lexicon, sink_path:
     w = (agg.writeStream.format("parquet").option("path", sink_path)
          .option("checkpointLocation", _require(checkpoint)).outputMode("append"))
     return _trigger(w, trigger).start()
-
-
-def brand_keywords_hit(raw: F.Column) -> F.Column:
-    """Posts naming any brand keyword; convenience filter for stream previews."""
-    return brands.mentions_any(raw, brands.rules.APPLE_KEYWORDS + brands.rules.SAMSUNG_KEYWORDS)
