@@ -18,24 +18,16 @@ from postlens.functions import rules
 
 Tagger = Callable[[list[str]], list[str]]
 
-# Endings that mark English adjectives; used only by the fallback tagger.
-ADJECTIVE_SUFFIXES = ("able", "ible", "ful", "ous", "ive", "less", "ish", "ic", "ical", "est", "y")
 
-
-class SuffixTagger:
-    """Tags a token ``JJ`` when it is a listed adjective, or when it has an
-    adjective ending and is at least five letters long; everything else ``NN``.
-    A small stand-in for a statistical tagger."""
+class ListTagger:
+    """Tags listed adjectives ``JJ`` and everything else ``NN``: the tagger to use
+    where no statistical one is supplied."""
 
     def __init__(self, adjectives: list[str]):
         self.adjectives = frozenset(adjectives)
 
     def __call__(self, tokens: list[str]) -> list[str]:
-        out = []
-        for t in tokens:
-            is_adj = t in self.adjectives or (len(t) >= 5 and t.isalpha() and t.endswith(ADJECTIVE_SUFFIXES))
-            out.append("JJ" if is_adj else "NN")
-        return out
+        return ["JJ" if t in self.adjectives else "NN" for t in tokens]
 
 
 def tagged_adjectives(cleaned: Column, tagger: Tagger, exclude: list[str] = rules.MASK_TOKENS) -> Column:

@@ -15,7 +15,7 @@ from postlens.plans.log import enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import tables
 from postlens.sources.wordlists import vocabulary
-from postlens.workspace import cut_lineage, job_dir, run_key
+from postlens.workspace import cut_lineage, job_dir
 
 
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +72,16 @@ def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: in
     (``id % holdout_mod == 0``), save it, and score every distinct post."""
     lex = load_lexicon(spark, data_dir)
     posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
-    feats = classifier.features(posts, "ft", lex)
-    maj = majority_labels(spark, data_dir).where(F.col("label").isNotNull())
-    train = (feats.join(maj.select(F.col("post_id").alias("id"), "label"), "id")
-             .where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
-             .withColumn("y", (F.col("label") == "Pos").cast("double")))
+    maj = (majority_labels(spark, data_dir).where(F.col("label").isNotNull())
+           .select(F.col("post_id").alias("id"), (F.col("label") == "Pos").cast("double").alias("y")))
+    # Only labelled posts are cleaned for the fit.
+    labelled = posts.join(maj, "id").where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
+    train = classifier.features(labelled, "ft", lex)
     # Every fitting pass (two IDF scans, each L-BFGS step) reads the training
     # rows; write them once instead of re-cleaning the feed per pass.
     train = cut_lineage(train)
-    path = job_dir(spark, "fit_sentiment_classifier", run_key(data_dir)) + "/model"
-    return classifier.score(classifier.fit(train, path), feats, ["id"])
+    path = job_dir(spark, "fit_sentiment_classifier") + "/model"
+    return classifier.score(classifier.fit(train, path), classifier.features(posts, "ft", lex), ["id"])
 
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +98,15 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel
 
-    st = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
-    enc = st.select("id", model.encode(text.clean_text("ft"), vocab).alias("e"))
-    maj = majority_labels(spark, data_dir).where(F.col("label").isNotNull())
+    maj = (majority_labels(spark, data_dir).where(F.col("label").isNotNull())
+           .select(F.col("post_id").alias("id"), "label"))
+    # Only labelled posts are cleaned and encoded.
+    labelled = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()}).join(maj, "id")
+    enc = labelled.select("id", "label", model.encode(text.clean_text("ft"), vocab).alias("e"))
     size = max(vocab.values()) + 1
     # A labelled post without text has nothing to learn from; it still gets a
     # score (from the bias alone) when the model is applied.
-    train = (enc.join(maj.select(F.col("post_id").alias("id"), "label"), "id")
-             .where(F.col("e.input_ids").isNotNull())
+    train = (enc.where(F.col("e.input_ids").isNotNull())
              .select(F.transform(F.filter("e.input_ids", lambda i: i > 4), lambda i: i.cast("string")).alias("toks"),
                      (F.col("label") == "Pos").cast("double").alias("y")))
     cv = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="toks", outputCol="features")
@@ -115,20 +116,21 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     return model.BagOfPiecesModel(weights, fitted.intercept, vocab["[PAD]"], vocab["[CLS]"], vocab["[SEP]"])
 
 
-def enrich_messages_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_messages_model(spark: SparkSession, data_dir: str, loader: model.Loader | None = None) -> DataFrame:
     """Consumer job with a model scorer: sub-word encoding and batched inference
-    on executors, then native softmax confidence and label."""
+    on executors, then native softmax confidence and label.
+
+    ``loader`` supplies the model, for example ``model.onnx_loader(path)``; without
+    one, a linear model is fitted on the labelled posts."""
     vocab = vocabulary(tables.wordpieces(spark, data_dir))
-    bag = fit_bag_of_pieces(spark, data_dir, vocab)
-    scorer = model.model_scorer(vocab, bag)
+    scorer = model.model_scorer(vocab, loader or fit_bag_of_pieces(spark, data_dir, vocab))
     return enriched_messages(tables.messages(spark, data_dir), load_lexicon(spark, data_dir), scorer)
 
 
-def extract_adjectives_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjectives kept by a part-of-speech tagger run on executors.  The default
-    tagger is the lexicon-and-suffix tagger of ``postlens.operators.tagging``."""
-    lex = load_lexicon(spark, data_dir)
-    tagger = tagging.SuffixTagger(lex.of("adjective"))
+def extract_adjectives_tagger(spark: SparkSession, data_dir: str, tagger: tagging.Tagger | None = None) -> DataFrame:
+    """Adjectives kept by a part-of-speech tagger run on executors.  Without a
+    ``tagger``, words that the lexicon lists as adjectives are tagged so."""
+    tagger = tagger or tagging.ListTagger(load_lexicon(spark, data_dir).of("adjective"))
     st = tables.statuses(spark, data_dir)
     return st.select("id", tagging.tagged_adjectives(text.clean_text(text.full_text()), tagger).alias("adjectives"))
 

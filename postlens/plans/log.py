@@ -5,9 +5,9 @@
 * ``enrich_messages``: message log -> parse, clean, brand, score, terms ->
   one document per post_id, with rejects in a quarantine table.
 
-Both write their output under the session's shared checkpoint folder in a
-folder derived from the input, with overwrite semantics, so a rerun replaces
-its own output instead of adding to it.
+Both write their output to a new folder for each run, under the session's
+shared checkpoint folder, so runs at the same time and results that are still
+being read never disturb each other.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from postlens.operators import statuses as st
 from postlens.operators import store
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
-from postlens.workspace import job_dir, run_key
+from postlens.workspace import job_dir
 
 
 # ---------------------------------------------------------------- producer
@@ -50,7 +50,7 @@ def decode_wire(log: DataFrame) -> DataFrame:
 
 def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write producer records to the message log and return them decoded."""
-    out = job_dir(spark, "ingest_statuses", run_key(data_dir))
+    out = job_dir(spark, "ingest_statuses")
     sinks.write_message_log(sinks.wire_records(wire_posts(tables.statuses(spark, data_dir))), out)
     return decode_wire(sinks.read_written(spark, out))
 
@@ -62,7 +62,7 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_dir(spark, "quarantine_bad_messages", run_key(data_dir))
+    out = job_dir(spark, "quarantine_bad_messages")
     sinks.write_documents(msg.rejects(tables.messages(spark, data_dir)), out)
     return sinks.read_written(spark, out)
 
@@ -94,7 +94,7 @@ def run_enrichment(spark: SparkSession, messages: DataFrame, lex, out_dir: str,
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_dir(spark, "enrich_messages", run_key(data_dir))
+    out = job_dir(spark, "enrich_messages")
     return run_enrichment(spark, tables.messages(spark, data_dir), load_lexicon(spark, data_dir), out)
 
 
@@ -117,24 +117,24 @@ def export_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_range(spark: SparkSession, messages: DataFrame, stored: DataFrame, lex, start: str, end: str,
-                   store_out: str) -> DataFrame:
+                   docs_out: str, store_out: str) -> DataFrame:
     """Re-enrich the messages appended in [start, end) and upsert them into the
     store, leaving documents of other posts untouched.  Returns the range's
-    enriched rows; the merged store is written to ``store_out``."""
+    enriched rows, written once to ``docs_out``; the merged store goes to ``store_out``."""
     in_range = messages.where((F.col("timestamp") >= F.to_timestamp(F.lit(start)))
                               & (F.col("timestamp") < F.to_timestamp(F.lit(end))))
-    docs = enriched_messages(in_range, lex)
-    merged = store.upsert(stored, store.as_stored(docs))
-    sinks.write_documents(merged, store_out)
+    sinks.write_documents(enriched_messages(in_range, lex), docs_out)
+    docs = sinks.read_written(messages.sparkSession, docs_out)
+    sinks.write_documents(store.upsert(stored, store.as_stored(docs)), store_out)
     return docs
 
 
 def backfill_message_range(spark: SparkSession, data_dir: str, start: str = "2024-03-08 00:00:00+00:00",
                            end: str = "2024-03-09 00:00:00+00:00") -> DataFrame:
-    out = job_dir(spark, "backfill_message_range", run_key(data_dir, start, end))
+    out = job_dir(spark, "backfill_message_range")
     lex = load_lexicon(spark, data_dir)
     return backfill_range(spark, tables.messages(spark, data_dir), tables.post_store(spark, data_dir), lex,
-                          start, end, out + "/store")
+                          start, end, out + "/documents", out + "/store")
 
 
 # Reference SQL over the raw tables (DuckDB dialect), used by the tests.

@@ -15,7 +15,7 @@ from postlens.operators import enrich as enr
 from postlens.operators import statuses as st
 from postlens.sources import sinks, tables
 from postlens.sources.wordlists import Lexicon
-from postlens.workspace import job_dir, run_key
+from postlens.workspace import job_dir
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -46,7 +46,7 @@ def track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write statuses the producer cannot use (no text, no language tag), with
     the reason, to a quarantine table and return what the table holds."""
-    out = job_dir(spark, "quarantine_bad_statuses", run_key(data_dir))
+    out = job_dir(spark, "quarantine_bad_statuses")
     sinks.write_documents(st.quarantine_reason(tables.statuses(spark, data_dir)), out)
     return sinks.read_written(spark, out)
 

@@ -10,7 +10,7 @@ from postlens.operators import store
 from postlens.plans.log import enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
-from postlens.workspace import job_dir, run_key
+from postlens.workspace import job_dir
 
 
 def post_store_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def reclean_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the enriched message log into the store and write the merged store."""
-    out = job_dir(spark, "upsert_post_store", run_key(data_dir))
+    out = job_dir(spark, "upsert_post_store")
     new_docs = out + "/new_documents"
     lex = load_lexicon(spark, data_dir)
     sinks.write_documents(store.as_stored(enriched_messages(tables.messages(spark, data_dir), lex)), new_docs)

@@ -8,7 +8,6 @@ every executor.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -25,15 +24,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
-    """A folder for one run of a job under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "postlens", job, run or uuid.uuid4().hex)
-
-
-def run_key(*parts: str) -> str:
-    """A stable folder name for a run over the given inputs, so a rerun over
-    the same inputs overwrites its own output instead of piling up folders."""
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "postlens", job, uuid.uuid4().hex)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
