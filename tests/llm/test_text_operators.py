@@ -117,6 +117,26 @@ def test_near_duplicate_classes(spark, request, name):
     assert got == {d: (len(s), root(d), root(d) == d) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("block", [neardup.BLOCK_SHINGLES, 50_000])
+def test_large_group_of_edited_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", block)
+    rng = np.random.default_rng(1)
+    # Made-up words: one text of 200 words, and in every copy up to 15% of them are replaced.
+    edited = rng.random((2000, 200)) < rng.uniform(0, 0.15, (2000, 1))
+    tokens = np.where(edited, rng.integers(1000, 10 ** 9, edited.shape), np.arange(200))
+    shingles = np.lib.stride_tricks.sliding_window_view(tokens, 5, axis=1)
+    # Only shingles without a replaced word are shared.
+    whole = (shingles < 1000).all(axis=2).astype(np.float32)
+    shared = (whole @ whole.T).astype(int)
+    near = 100 * shared >= 80 * (2 * 196 - shared)
+    want = np.arange(2000)
+    while (want != (lower := np.where(near, want, 2000).min(axis=1).clip(max=want))).any():
+        want = lower
+    docs = spark.createDataFrame([(i, " ".join(map(str, row))) for i, row in enumerate(tokens.tolist())], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_matching_statistics():
     rng = random.Random(2)
     for _ in range(60):
