@@ -1,8 +1,8 @@
 """Finding toxic passages: maximal scoring segments over token log-odds.
 
 Every word has a log-odds score, toxic against clean, estimated from labelled
-documents with a Dirichlet prior proportional to the words' overall
-frequency, so that rare words stay near zero.  A text is a sequence of such
+documents with a Dirichlet prior proportional to the words' frequency, both
+classes weighing the same however many documents they have.  A text is a sequence of such
 scores, and its toxic passages are the maximal scoring segments, all found in
 one linear pass.  How high a segment scores by chance follows an
 extreme-value law (the chance of a segment of score S in n clean words is
@@ -33,7 +33,7 @@ LABELLED_PER_CLASS = 10_000
 LEXICON_WORDS = 20_000
 #: A word's first bytes count as a term too, so that unseen forms of a word are known by its stem.
 STEM_BYTES = 4
-#: Strength of the Dirichlet prior, as a share of all counted words.
+#: Strength of the Dirichlet prior, as a share of each class's counted words.
 PRIOR_SHARE = 0.05
 #: A word scores its log-odds less this many standard errors, so rare words count for less.
 STANDARD_ERRORS = 2.0
@@ -127,10 +127,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     n_toxic, n_clean = (float(x or 0) for x in counts.agg(F.sum("y"), F.sum("n")).first())
     rows = []
     if n_toxic and n_clean:
-        n_prior = PRIOR_SHARE * (n_toxic + n_clean)
-        prior = F.lit(PRIOR_SHARE) * (F.col("y") + F.col("n"))
-        toxic, clean = F.col("y") + prior, F.col("n") + prior
-        odds = F.log(toxic / (n_toxic + n_prior - toxic)) - F.log(clean / (n_clean + n_prior - clean))
+        # The mean of a word's rates in both classes, so that the odds do not depend on the classes' sizes.
+        prior = F.lit(PRIOR_SHARE) * (F.col("y") / n_toxic + F.col("n") / n_clean) / 2
+        toxic, clean = F.col("y") + prior * n_toxic, F.col("n") + prior * n_clean
+        odds = F.log(toxic / (n_toxic * (1 + PRIOR_SHARE) - toxic)) - F.log(clean / (n_clean * (1 + PRIOR_SHARE) - clean))
         sure = odds - F.lit(STANDARD_ERRORS) * F.sqrt(1 / toxic + 1 / clean)
         rows = (counts.where(odds > LEAST_ODDS).select("word", (sure - DRIFT).alias("score")).where(F.col("score") > 0)
                 .orderBy(F.desc("score"), "word").limit(LEXICON_WORDS).collect())

@@ -56,6 +56,21 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert np.mean([p for p, y in pairs if y == 0]) <= 0.02
 
 
+@pytest.mark.parametrize("clean_share", [1, 8])
+def test_toxic_words_are_found_at_any_class_ratio(spark, clean_share):
+    rng = np.random.default_rng(4)
+    # Made-up words stand for insults; toxic texts are a little longer than clean ones.
+    insults, common = [f"zz{i}rude" for i in range(5)], [f"{i}word" for i in range(1000, 1400)]
+    rows = [(i, " ".join([*rng.choice(common, 44 if toxic else 40, replace=False), *(rng.choice(insults, 3, replace=False) if toxic else [])]), toxic)
+            for i, toxic in enumerate([1] * 300 + [0] * 300 * clean_share)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    assert {w.encode() for w in insults} <= set(model.scores)
+    assert not any(w.encode() in model.scores for w in common)
+    scored = toxicity.score_toxicity(docs, model).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in scored]) >= 0.98
+
+
 def test_segments_are_maximal():
     rng = np.random.default_rng(3)
     model = toxicity.ToxicityModel({b"bad": 1.0, b"vile": 2.5}, -0.7, 1.0, 1.0)
