@@ -6,7 +6,8 @@ the like, by tag or by class and id names) are left out.  Every paragraph
 earns points for its length and commas and passes them to the elements
 around it, the closer the more; an element's points shrink by its share of
 link text.  The best element is the main text's container, and siblings that
-score well enough are kept with it.
+score well enough are kept with it.  Outside an article, so are siblings that
+read as prose by their own text, however short they are beside the container.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcap
 HEADINGS = frozenset("h1 h2 h3".split())
 #: Other siblings are kept if they have these points and this share of the best element's.
 LEAST_SIBLING, SIBLING_SHARE = 10.0, 0.2
+#: Text beside the best element is prose with at most this share of link text, if it has so
+#: many characters or ends a sentence.
+PROSE_LINKS, PROSE_SIZE = 0.25, 80
+SENTENCE_END = re.compile(r"[.!?:\u2026\u3002\uff01\uff1f][\"')\]\u00bb\u201d\u2019]*\Z")
 #: Points that an element has for being meant as the main text.
 MEANT = {"article": 25.0, "main": 10.0}
 
@@ -142,11 +147,15 @@ def main_text(page: str) -> str:
     return "\n\n".join(text for node, text in blocks if keep[node])
 
 
+def is_prose(text_size: int, link_size: int, ends_sentence: bool) -> bool:
+    return link_size <= PROSE_LINKS * text_size and (text_size >= PROSE_SIZE or ends_sentence)
+
+
 def main_elements(blocks: list[tuple[int, str]], parents: list[int], tags: list[str],
                   text_size: list[int], link_size: list[int]) -> list[bool]:
     """Which elements belong to the main text.  Parents come before their children."""
     n = len(parents)
-    points = [0.0] * n
+    points, ends_sentence = [0.0] * n, [False] * n
     for node, text in blocks:
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         element = parents[node] if tags[node] in PARAGRAPHS and node else node
@@ -154,9 +163,13 @@ def main_elements(blocks: list[tuple[int, str]], parents: list[int], tags: list[
         while element >= 0:
             points[element] += worth / share
             element, share = parents[element], share + 1
+        ends_sentence[node] = ends_sentence[node] or SENTENCE_END.search(text[-8:]) is not None
+    # Text that stands in an element itself, not in one of its children.
+    bare = [is_prose(*own) for own in zip(text_size, link_size, ends_sentence)]
     for node in range(n - 1, 0, -1):
         text_size[parents[node]] += text_size[node]
         link_size[parents[node]] += link_size[node]
+        ends_sentence[parents[node]] |= ends_sentence[node]
     for node in range(n):
         if text_size[node]:
             points[node] = (points[node] + MEANT.get(tags[node], 0)) * (1 - link_size[node] / text_size[node])
@@ -166,11 +179,17 @@ def main_elements(blocks: list[tuple[int, str]], parents: list[int], tags: list[
     while above >= 0 and tags[above] != "article":
         above = parents[above]
     best = above if above >= 0 else best
+    # What only wraps the best element has its siblings.
+    while above < 0 < best and text_size[parents[best]] == text_size[best]:
+        best = parents[best]
     keep = [False] * n
     for node in range(n):
         sibling = node > 0 and parents[node] == parents[best] and (
-            points[node] >= max(LEAST_SIBLING, SIBLING_SHARE * points[best]) or above < 0 and tags[node] in HEADINGS)
+            points[node] >= max(LEAST_SIBLING, SIBLING_SHARE * points[best])
+            or above < 0 and (tags[node] in HEADINGS or is_prose(text_size[node], link_size[node], ends_sentence[node])))
         keep[node] = node == best or sibling or node > 0 and keep[parents[node]]
+    if above < 0 < best and bare[parents[best]]:
+        keep[parents[best]] = True
     return keep
 
 

@@ -196,6 +196,17 @@ def test_main_text():
     assert [html.main_text(p) for p in ("", "plain &amp; simple", "<", "<!-- open", "<nav>menu</nav>", "<p>a")] == ["", "plain & simple", "<", "", "", "a"]
 
 
+@pytest.mark.parametrize("beside", ["<p>A short lead.</p>", "<blockquote>It was a long winter, they said, and nobody had thought that the wall would hold</blockquote>",
+                                    "<section><h2>Weather</h2><p>It rained.</p></section>", "A lead without a tag."])
+@pytest.mark.parametrize("wrap", ["{}", "<div>{}</div>"])
+def test_prose_beside_the_longest_part_stays(beside, wrap):
+    long = wrap.format("<div>" + "<p>The boats, the nets, and the old harbour wall were mended in spring.</p>" * 10 + "</div>")
+    links = "<ul><li><a href='/a'>More news.</a></li><li><a href='/b'>All about boats.</a></li></ul>"
+    found = html.main_text(f"<body><main>{beside}{long}{links}</main></body>")
+    assert found.split("\n\n")[:-10] == [t for t in re.split("<[^>]*>", beside) if t]
+    assert "More news" not in found
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents):
     benchmark = spark.createDataFrame([(None, "a b c"), (1, None)], "item_id long, text string")
     jobs = [lambda d: mixing.mix_sources(d, mixing.rotating_weights(d)), lambda d: decontaminate.find_leaks(d, benchmark),
