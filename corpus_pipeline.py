@@ -45,9 +45,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    classes = near_duplicates(docs)
-    return docs.join(classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, one without an id only if none has one.
+
+    Rows equal in id and text are one document, and different texts of one id are several."""
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = rows.select("__row", "doc_id").join(classes.distinct(), "__row").groupBy("component_id").agg(first).select("first.__row")
+    return rows.dropDuplicates(["__row"]).join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
