@@ -77,12 +77,19 @@ def decode_value(value: Column | str) -> Column:
 _FIELDS = "struct<post_id: variant, date: variant, tweet: variant, favourites_count: variant>"
 
 
+#: The rest of the options' defaults reject what JSON does not allow.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _enveloped(value: Column) -> Column:
     """The value parsed inside an envelope with a closing mark, which is lost when the
-    value is cut, followed by more text, or more than one value.  Unknown fields are
-    ignored, and of a repeated key the last counts."""
-    envelope = F.concat(F.lit('{"value":['), value.cast("string"), F.lit('],"whole":true}'))
-    return F.from_json(F.when(F.is_valid_utf8(value), envelope), f"value array<{_FIELDS}>, whole boolean")
+    value is cut or followed by more text.  Unknown fields are ignored, and of a repeated key the last counts.
+
+    The envelope holds the value twice, as the element of an array and as the field of an object.  Text that closes
+    one of them and goes on cannot close the other, so only one whole JSON value fits both."""
+    text = value.cast("string")
+    envelope = F.concat(F.lit('{"value":['), text, F.lit('],"again":{"value":'), text, F.lit('},"whole":true}'))
+    return F.from_json(F.when(F.is_valid_utf8(value), envelope), f"value array<{_FIELDS}>, whole boolean", _STRICT)
 
 
 def _is_string(field: Column) -> Column:

@@ -15,6 +15,17 @@ VALUES = [
     (b'{"tweet":"\\ud83d\\ude00","favourites_count":1.5}', (None, "\U0001F600", None, None)),
     (b'{"tweet":"a"} trailing junk', (None, None, None, "bad_json")),
     (b'{"tweet":"a"},{"tweet":"b"}', (None, None, None, "bad_json")),
+    # Accepted by lenient parsers, but no JSON.
+    (b"{'tweet':'x'}", (None, None, None, "bad_json")),
+    (b'{"tweet":"a","x":NaN}', (None, None, None, "bad_json")),
+    (b'{"tweet":"a","x":+1}', (None, None, None, "bad_json")),
+    (b'{"tweet":"a",}', (None, None, None, "bad_json")),
+    # These close what the parser puts around a value, and open it again.
+    (b'{"tweet":"a"}],"whole":true,"value":[{"tweet":"b"}', (None, None, None, "bad_json")),
+    (b'{"tweet":"a"}},"whole":true,"again":{"value":{"tweet":"b"}', (None, None, None, "bad_json")),
+    (b'{"tweet":"a"},"value":{"tweet":"b"}', (None, None, None, "bad_json")),
+    (b'{"tweet":"a"}],"x":["', (None, None, None, "bad_json")),
+    (b'{"tweet":"]}\\"","x":{"tweet":[1e5,-0.5,null,true]}}', (None, ']}"', None, None)),
     (b'{"tweet":"a"', (None, None, None, "bad_json")),
     (b'{"tweet":"\xff"}', (None, None, None, "bad_json")),
     (b'[{"tweet":"a"}]', (None, None, None, "bad_json")),
