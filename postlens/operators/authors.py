@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions import text, wire
-from postlens.operators.statuses import earliest_copy
+from postlens.functions import brands, text, wire
+from postlens.operators.statuses import earliest_copy, in_scope
 
 
 def _author_posts(statuses: DataFrame) -> DataFrame:
@@ -147,3 +147,54 @@ def language_mix(statuses: DataFrame) -> DataFrame:
     return (posts.select(wire.utc_day("created_at").alias("day"),
                          F.when(tag.isNull() | (tag == ""), F.lit("unknown")).otherwise(tag).alias("lang_tag"))
             .groupBy("day", "lang_tag").agg(F.count(F.lit(1)).alias("posts")))
+
+
+def repost_cascades(statuses: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """How many reposts each post drew, by how many authors, and how soon half of them had been made.
+
+    A repost made at several times (delivered again) counts at the earliest.  The halfway date is an order statistic,
+    found by refining a histogram: counts per bucket of time show which one holds it, and only
+    that bucket's dates are ordered.  So the reposts of one post are counted where they lie, and no task gets them all."""
+    rows = statuses.select(F.col("retweeted_status.id").alias("original_id"), "id", "created_at", F.col("user.id").alias("author")).where(
+        F.col("original_id").isNotNull())
+    dates = (rows.groupBy("original_id", "id").agg(F.min("created_at").alias("date"))
+             .groupBy("original_id", "date").agg(F.count(F.lit(1)).alias("n")))
+    bucket = F.floor(F.unix_seconds("date") / bucket_seconds).alias("bucket")
+    histogram = dates.groupBy("original_id", bucket).agg(
+        F.sum("n").alias("n"), F.min("date").alias("first"), F.max("date").alias("last"))
+    post = Window.partitionBy("original_id")
+    counted = histogram.select("original_id", "bucket", "n", F.sum("n").over(post.orderBy("bucket")).alias("upto"), F.sum("n").over(post).alias("reposts"),
+                               F.min("first").over(post).alias("first_repost"), F.max("last").over(post).alias("last_repost"))
+    # The bucket in which the count reaches half, and how many of its reposts that takes.
+    missing = F.ceil(F.col("reposts") / 2) - (F.col("upto") - F.col("n"))
+    halfway = counted.withColumn("missing", missing).where((F.col("missing") > 0) & (F.col("missing") <= F.col("n"))).drop("n", "upto")
+    inside = Window.partitionBy("original_id", "bucket").orderBy("date")
+    half = (dates.select("original_id", "date", "n", bucket).join(halfway, ["original_id", "bucket"])
+            .withColumn("upto", F.sum("n").over(inside)).where(F.col("upto") >= F.col("missing"))
+            .groupBy("original_id", "reposts", "first_repost", "last_repost").agg(F.min("date").alias("half")))
+    authors = rows.select("original_id", "author").distinct().groupBy("original_id").agg(F.count("author").alias("authors"))
+    return half.join(authors, "original_id").select(
+        "original_id", "reposts", "authors", "first_repost", "last_repost",
+        ((F.unix_micros("half") - F.unix_micros("first_repost")) / 1e6).alias("half_seconds"))
+
+
+def brand_switches(statuses: DataFrame) -> DataFrame:
+    """Weeks in which an author's main brand is another than in the latest week before that had one.
+
+    Takes the producer's posts, one per id.  Weeks start on Monday, UTC.  A week in which the leading brands tie has no
+    main brand and is passed over.  Posts collapse to counts per author, week and brand before authors are looked at."""
+    words = text.full_text()
+    # The earliest copy of a post; the text, then the author, decide between equal ones.
+    order = F.struct("created_at", words, F.col("user.id").isNull(), "user.id")
+    posts = (in_scope(statuses).groupBy("id").agg(F.min_by(F.struct("created_at", words.alias("words"), F.col("user.id").alias("user_id")), order).alias("p"))
+             .select("p.*").where(F.col("user_id").isNotNull()))
+    day = wire.utc_day("created_at")
+    counts = (posts.groupBy("user_id", F.date_sub(day, F.weekday(day)).alias("week"), brands.classify_brand("words").alias("brand"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    weeks = counts.groupBy("user_id", "week").agg(
+        F.sum("n").alias("posts"), F.max("n").alias("most"), F.max_by("brand", "n").alias("brand"), F.collect_list("n").alias("all"))
+    settled = weeks.where(F.size(F.filter("all", lambda n: n == F.col("most"))) == 1)
+    before = Window.partitionBy("user_id").orderBy("week")
+    return (settled.select("user_id", "week", F.col("brand").alias("to_brand"), "posts", *[
+                F.lag(c).over(before).alias(f"from_{c}") for c in ("week", "brand", "posts")])
+            .where(F.col("to_brand") != F.col("from_brand")))

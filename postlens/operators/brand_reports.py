@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import brands, rules, scoring, wire
+from postlens.workspace import cut_lineage
 
 
 def _signed() -> F.Column:
@@ -138,6 +139,28 @@ def sentiment_shift_alerts(hourly: DataFrame, min_posts: int = 20, min_history:
                       (F.col("baseline") - F.col("pos_share")).alias("drop"))
 
 
+def sentiment_alert_drivers(enriched: DataFrame) -> DataFrame:
+    """Terms that negative posts use more in an alert's hour than in the 24 hours before.
+
+    Posts are read once, into counts per brand, hour and term; the row without a term counts all posts of
+    the hour.  Alerts and both shares come from these counts, so each alert meets 25 small hours, not the posts."""
+    negative = F.col("label") == "Neg"
+    counts = cut_lineage(
+        enriched.select(F.col("classify").alias("brand"), wire.utc_hour("date").alias("hour"), negative.alias("negative"), (F.col("label") == "Pos").alias("positive"),
+                        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.when(negative, F.array_distinct("Wordcloud")).otherwise(F.array()))).alias("term"))
+        .groupBy("brand", "hour", "term").agg(F.count(F.lit(1)).alias("posts"), F.count_if("negative").alias("neg_posts"), F.count_if("positive").alias("pos_posts")))
+    alerts = sentiment_shift_alerts(counts.where(F.col("term").isNull()))
+    hours = alerts.select("brand", F.col("hour").alias("alert"), F.explode(F.sequence(F.lit(0), F.lit(24))).alias("back")).withColumn(
+        "hour", F.timestamp_seconds(F.unix_seconds("alert") - 3600 * F.col("back")))
+    now, before = (F.sum(F.when(c, F.col("neg_posts")).otherwise(0)) for c in (F.col("back") == 0, F.col("back") > 0))
+    terms = counts.join(hours, ["brand", "hour"]).groupBy("brand", "alert", "term").agg(now.alias("now"), before.alias("before"))
+    every = terms.where(F.col("term").isNull()).select("brand", "alert", F.col("now").alias("all_now"), F.col("before").alias("all_before"))
+    shares = terms.where(F.col("term").isNotNull() & (F.col("now") > 0)).join(every, ["brand", "alert"]).select(
+        "brand", F.col("alert").alias("hour"), "term", F.col("now").alias("neg_posts"), (F.col("now") / F.col("all_now")).alias("share"),
+        F.when(F.col("all_before") > 0, F.col("before") / F.col("all_before")).otherwise(F.lit(0.0)).alias("share_before"))
+    return shares.where(F.col("share") > F.col("share_before"))
+
+
 def author_sentiment_profile(enriched_with_author: DataFrame) -> DataFrame:
     """Per author: posts, positive share, mean signed sentiment and top brand."""
     per_brand = (enriched_with_author

@@ -101,6 +101,16 @@ def score_drift(latest: DataFrame) -> DataFrame:
                       F.when(F.col("valid") > 0, F.col("pos") / F.col("valid")).alias("pos_share"), "mean_predict")
 
 
+def calibration(latest: DataFrame, gold: DataFrame) -> DataFrame:
+    """Each model's mean confidence and its accuracy against settled labels, by tenth of confidence (1.0 is in the last)."""
+    settled = F.lower(F.trim("label"))
+    actual = gold.select("post_id", F.when(settled == "pos", "Pos").when(settled == "neg", "Neg").alias("actual")).where(F.col("actual").isNotNull())
+    tenth = F.least(F.floor(F.col("predict") * 10), F.lit(9)).cast("int")
+    return (latest.where(F.col("label").isNotNull()).join(actual, "post_id").groupBy("model", tenth.alias("tenth"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.avg("predict").alias("mean_predict"),
+                 F.avg((F.col("label") == F.col("actual")).cast("int")).alias("accuracy")))
+
+
 def score_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of each model's confidence.
     ``percentile_approx`` keeps a bounded sketch per model; rank error is at

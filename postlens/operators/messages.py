@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import wire
+from postlens.workspace import cut_lineage
 
 TOPIC = "device_posts"
 
@@ -50,9 +51,9 @@ def accepted_of(parsed: DataFrame, topic: str | None = TOPIC) -> DataFrame:
                     "topic", "partition", "offset", "timestamp", F.col("post_id").alias("json_post_id")))
 
 
-def latest_per_post(posts: DataFrame) -> DataFrame:
-    """One raw post per post_id: the message with the greatest (timestamp, partition, offset)."""
-    order = F.struct("timestamp", "partition", "offset")
+def latest_per_post(posts: DataFrame, newest: tuple[str, ...] = ("timestamp", "partition", "offset")) -> DataFrame:
+    """One raw post per post_id: the message with the greatest values of ``newest``, nulls lowest."""
+    order = F.struct(*newest)
     return (posts.groupBy("post_id")
             .agg(F.max_by(F.struct("date", "raw_tweet", "favourites_count", "timestamp", "partition", "offset"),
                           order).alias("m"))
@@ -82,6 +83,25 @@ def lag_report(messages: DataFrame, late_seconds: int = 3600) -> DataFrame:
                  F.count(F.when(F.col("lag") > late_seconds, 1)).alias("late")))
 
 
+def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Messages per topic, partition and UTC hour that repeat a post delivered before, however long ago.
+
+    Every post has one first delivery in its topic, so the repeats of an hour are its messages with a
+    post_id less the first deliveries that fall into it.  Both are counts by key: no step orders a topic's messages, and
+    a post delivered any number of times is one row after the first aggregation."""
+    hour = wire.utc_hour("timestamp")
+    seen = cut_lineage(
+        parse(messages).groupBy("topic", "partition", hour.alias("hour"), F.nullif("post_id", F.lit("")).alias("post_id"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min(F.struct("timestamp", "partition")).alias("first")))
+    first = (seen.where(F.col("post_id").isNotNull()).groupBy("topic", "post_id").agg(F.min("first").alias("first"))
+             .groupBy("topic", F.col("first.partition").alias("partition"), wire.utc_hour("first.timestamp").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("firsts")))
+    hours = seen.groupBy("topic", "partition", "hour").agg(
+        F.sum("messages").alias("messages"), F.coalesce(F.sum(F.when(F.col("post_id").isNotNull(), F.col("messages"))), F.lit(0)).alias("keyed"))
+    return (hours.join(first, ["topic", "partition", "hour"], "left")
+            .select("topic", "partition", "hour", "messages", "keyed", (F.col("keyed") - F.coalesce("firsts", F.lit(0))).alias("redelivered")))
+
+
 def offset_gaps(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each partition's range.
 

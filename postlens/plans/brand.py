@@ -47,6 +47,10 @@ def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.sentiment_shift_alerts(brand_sentiment_hourly(spark, data_dir))
 
 
+def sentiment_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.sentiment_alert_drivers(enrich_statuses(spark, data_dir))
+
+
 def posting_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.posting_rate_spikes(enrich_statuses(spark, data_dir))
 

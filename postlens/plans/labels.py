@@ -51,6 +51,10 @@ def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.score_drift(latest_model_scores(spark, data_dir))
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.calibration(latest_model_scores(spark, data_dir), tables.gold_labels(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.score_quantiles(latest_model_scores(spark, data_dir))
 
@@ -232,3 +236,14 @@ FROM latest_scores s JOIN majority m ON s.post_id = m.post_id
 WHERE s.label IS NOT NULL AND m.label IS NOT NULL
 GROUP BY s.model
 """
+
+MODEL_CALIBRATION_SQL = f"""
+WITH {_LATEST_SCORES_SQL}, settled AS (
+    SELECT post_id, CASE lower(trim(label)) WHEN 'pos' THEN 'Pos' WHEN 'neg' THEN 'Neg' END AS actual FROM gold_labels
+)
+SELECT model, CAST(least(floor(predict * 10), 9) AS INTEGER) AS tenth, count(*) AS posts, avg(predict) AS mean_predict,
+       avg(CASE WHEN label = actual THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM latest_scores JOIN settled USING (post_id)
+WHERE label IS NOT NULL AND actual IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -22,6 +22,7 @@ from postlens.operators import statuses as st
 from postlens.operators import store
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
+from postlens.sources.documents import POSITION, DocumentStore
 from postlens.workspace import job_dir
 
 
@@ -75,22 +76,27 @@ def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.lag_report(tables.messages(spark, data_dir))
 
 
+def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.redelivery_report(tables.messages(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.offset_gaps(tables.messages(spark, data_dir))
 
 
-def enriched_messages(messages: DataFrame, lex, scorer=None, compat: bool = False) -> DataFrame:
+def enriched_messages(messages: DataFrame, lex, scorer=None, compat: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Accepted messages, one per post_id (latest wins), enriched."""
-    posts = msg.latest_per_post(msg.accepted(messages)).select("post_id", "date", "raw_tweet", "favourites_count")
-    return enr.enrich_compat(posts, lex, scorer) if compat else enr.enrich(posts, lex, scorer)
+    posts = msg.latest_per_post(msg.accepted(messages)).select("post_id", "date", "raw_tweet", "favourites_count", *carry)
+    return enr.enrich_compat(posts, lex, scorer) if compat else enr.enrich(posts, lex, scorer, carry)
 
 
 def run_enrichment(spark: SparkSession, messages: DataFrame, lex, out_dir: str, scorer=None) -> DataFrame:
-    """Write documents and rejects of a batch of messages; return the documents."""
-    docs_path, rejects_path = out_dir + "/documents", out_dir + "/quarantine"
-    sinks.write_documents(enriched_messages(messages, lex, scorer), docs_path)
-    sinks.write_documents(msg.rejects(messages), rejects_path)
-    return sinks.read_written(spark, docs_path)
+    """Add the documents of a batch of messages to the store in ``out_dir`` and write its rejects; return all
+    documents that the store holds."""
+    store = DocumentStore(out_dir + "/documents")
+    store.write(enriched_messages(messages, lex, scorer, carry=POSITION))
+    sinks.write_documents(msg.rejects(messages), out_dir + "/quarantine")
+    return store.read(spark).drop(*POSITION)
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +259,23 @@ SELECT topic, "partition", "offset", "timestamp", reason, decode(value) AS value
 FROM reasons
 WHERE reason IS NOT NULL
 """
+
+# Repeats are found here by ordering each topic's messages of one post.
+MESSAGE_REDELIVERY_REPORT_SQL = r"""
+WITH parsed AS (
+    SELECT topic, "partition", "offset", "timestamp", try(json(try(decode(value)))) AS j
+    FROM messages
+), keyed AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.post_id') = 'VARCHAR'
+                THEN nullif(json_extract_string(j, '$.post_id'), '') END AS post_id
+    FROM parsed
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, post_id ORDER BY "timestamp", "partition", "offset") AS delivery
+    FROM keyed
+)
+SELECT topic, "partition", to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, count(*) AS messages,
+       count(post_id) AS keyed, count(CASE WHEN post_id IS NOT NULL AND delivery > 1 THEN 1 END) AS redelivered
+FROM numbered
+GROUP BY 1, 2, 3
+"""

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import messages as msg
-from postlens.operators import store
+from postlens.operators import piece_scores, store
 from postlens.plans.log import enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
+from postlens.sources.documents import DocumentStore
+from postlens.sources.schemas import STORED_DOCUMENT
+from postlens.sources.wordlists import vocabulary
 from postlens.workspace import job_dir
 
 
@@ -40,8 +43,32 @@ def upsert_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_written(spark, out + "/store")
 
 
+def rescore_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every stored document with the supplied model, write the predictions to a table and return it."""
+    out = job_dir(spark, "rescore_post_store")
+    vocab = vocabulary(tables.wordpieces(spark, data_dir))
+    sinks.write_documents(piece_scores.rescore(tables.post_store(spark, data_dir), vocab, tables.sentiment_model(spark, data_dir)), out)
+    return sinks.read_written(spark, out)
+
+
+def document_store_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored document, written to an empty store and read back from it.
+
+    The documents go through the writer of the enrichment jobs, here keyed by ``_id``, and are written twice,
+    which must leave the store as it was."""
+    copy = DocumentStore(job_dir(spark, "document_store_sink_roundtrip"), STORED_DOCUMENT, key="_id", newest=())
+    for _ in range(2):
+        copy.write(tables.post_store(spark, data_dir))
+    return copy.read(spark)
+
+
 # Reference SQL over the raw tables (DuckDB dialect), used by the tests.
 
+DOCUMENT_STORE_SINK_ROUNDTRIP_SQL = """
+SELECT _id, post_id, date, raw_tweet, tweet, classify, predict, label, favourites_count
+FROM post_store
+"""
+
 POST_STORE_DUPLICATES_SQL = """
 SELECT min(_id) AS kept_id, post_id, count(*) AS copies
 FROM post_store

@@ -71,10 +71,26 @@ WORDPIECE = T.StructType([
     T.StructField("piece", T.StringType()),
 ])
 
+GOLD_LABEL = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("settled_at", T.TimestampType()),
+])
+
+# What one occurrence of a word piece adds to the logits of a two-class model.
+PIECE_WEIGHT = T.StructType([
+    T.StructField("piece_id", T.LongType()),
+    T.StructField("neg", T.DoubleType()),
+    T.StructField("pos", T.DoubleType()),
+])
+
 # Enriched post: the nine computed columns keyed by post_id.
 ENRICHED_COLUMNS = ["post_id", "date", "raw_tweet", "tweet", "classify", "predict",
                     "nor_predict", "label", "favourites_count", "Wordcloud"]
 
+ENRICHED_DOCUMENT = ("post_id string, date timestamp, raw_tweet string, tweet string, classify string, predict double, "
+                     "nor_predict double, label string, favourites_count bigint, Wordcloud array<string>")
+
 # Stored document: seven text fields keyed by post_id.
 STORED_COLUMNS = ["post_id", "date", "raw_tweet", "tweet", "classify", "predict", "label",
                   "favourites_count"]
@@ -87,4 +103,6 @@ TABLE_SCHEMAS = {
     "sentiment_labels": SENTIMENT_LABEL,
     "lexicon": LEXICON,
     "wordpieces": WORDPIECE,
+    "gold_labels": GOLD_LABEL,
+    "sentiment_model": PIECE_WEIGHT,
 }

@@ -1,9 +1,9 @@
-"""Writers for the message log, the document store and quarantine tables.
+"""Writers for the message log, reports and quarantine tables.
 
-Deployed, the message log is a Kafka topic and the store a document database
-reached through their Spark connectors; offline, both are Parquet folders
+Deployed, the message log is a Kafka topic; offline, it is a Parquet folder
 with the same columns.  The writers only choose the format and options; the
-rows come from the same transforms in every case.
+rows come from the same transforms in every case.  Documents have a keyed
+store of their own in ``postlens.sources.documents``.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def write_message_log(records: DataFrame, path: str, mode: str = "overwrite", fm
 
 def write_documents(docs: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                     options: dict[str, str] | None = None) -> None:
-    """Write documents; ``fmt='mongodb'`` with connection options when deployed."""
+    """Write rows to a folder of files, in place of what a run before left there."""
     docs.write.format(fmt).options(**(options or {})).mode(mode).save(path)
 
 

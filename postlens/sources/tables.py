@@ -49,3 +49,11 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wordpieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wordpieces")
+
+
+def gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "gold_labels")
+
+
+def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sentiment_model")

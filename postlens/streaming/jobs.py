@@ -9,7 +9,7 @@ was written but not committed, neither loses nor repeats rows:
   each batch exactly once;
 * ``foreachBatch`` sinks write each batch to its own folder keyed by batch id
   in overwrite mode, so a replayed batch replaces its own output; readers
-  combine the batches.
+  combine the batches.  The document store works the same way.
 
 ``trigger`` is a processing-time interval (20 seconds by default) or
 ``"available_now"`` to drain what has landed and stop, for backfills and tests.
@@ -30,6 +30,7 @@ from postlens.operators import enrich as enr
 from postlens.operators import messages as msg
 from postlens.operators import statuses as st
 from postlens.sources import sinks
+from postlens.sources.documents import POSITION, DocumentStore
 from postlens.sources.schemas import MESSAGE, STATUS
 from postlens.sources.wordlists import Lexicon
 
@@ -92,29 +93,27 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
 
-#: Log position of a document's message; of two documents of a post, the greater one is newer.
-POSITION = ("timestamp", "partition", "offset")
-
-
-def start_enrich(messages: DataFrame, lex: Lexicon, store_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: str = DEFAULT_TRIGGER, scorer=None, compact_every: int = 100,
+def start_enrich(messages: DataFrame, lex: Lexicon, store: DocumentStore | str, quarantine_path: str, checkpoint: str,
+                 trigger: str = DEFAULT_TRIGGER, scorer=None, merge_every: int = 100, topic: str | None = msg.TOPIC,
                  write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Append-mode micro-batches from the message log to the document store.
 
-    Each batch keeps the latest message per post_id, enriches it and upserts the
-    documents; rejects go to the batch's folder under ``quarantine_path``.  The
-    default store is made of files: see :func:`upsert_batch`.  For a database,
-    ``write_batch(documents, batch_id)`` upserts by post_id instead; documents
+    Each batch keeps the newest message per post_id, as the store orders versions, enriches it and adds
+    the documents to ``store`` (or a store of the default kind in that folder); rejects go to the batch's folder
+    under ``quarantine_path``.  Every ``merge_every`` batches the store is merged.  ``topic`` None takes the messages of
+    all topics.  For a database, ``write_batch(documents, batch_id)`` upserts instead; documents
     carry their log position, by which it can leave newer ones in place."""
+    store = DocumentStore(store) if isinstance(store, str) else store
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one reading and parsing of the batch.
         parsed = msg.decoded(batch).persist()
         try:
-            docs = enr.enrich(msg.latest_per_post(msg.accepted_of(parsed)), lex, scorer, carry=POSITION)
+            docs = enr.enrich(msg.latest_per_post(msg.accepted_of(parsed, topic), store.newest), lex, scorer, carry=POSITION)
             if write_batch:
                 write_batch(docs, batch_id)
             else:
-                upsert_batch(docs, store_path, batch_id, compact_every)
+                store.write(docs, "stream", batch_id, merge=(batch_id + 1) % merge_every == 0)
             sinks.write_documents(msg.rejects_of(parsed), _batch_dir(quarantine_path, batch_id))
         finally:
             parsed.unpersist()
@@ -124,40 +123,32 @@ def start_enrich(messages: DataFrame, lex: Lexicon, store_path: str, quarantine_
     return _trigger(w, trigger).start()
 
 
-def upsert_batch(docs: DataFrame, store_path: str, batch_id: int, compact_every: int) -> None:
-    """Add a batch's documents to a store of files.
-
-    A batch writes only its own documents, as a change.  Every ``compact_every``
-    batches, the newest document of each post is written as a new base, so a
-    read covers one base and the changes since, and the cost of rewriting the
-    store is shared by many batches."""
-    sinks.write_documents(docs, _batch_dir(os.path.join(store_path, "kind=change"), batch_id))
-    if (batch_id + 1) % compact_every == 0:
-        sinks.write_documents(_newest(docs.sparkSession, store_path),
-                              _batch_dir(os.path.join(store_path, "kind=base"), batch_id))
-
-
-def _newest(spark: SparkSession, store_path: str) -> DataFrame:
-    """The newest document of each post, with its log position.
-
-    A base is complete once a later batch has begun, so only bases older than
-    the last change are read; one that is being written is never seen."""
-    rows = spark.read.parquet(store_path)
-    is_base = F.col("kind") == "base"
-    last = rows.where(~is_base).agg(F.max("batch")).first()[0]
-    base = rows.where(is_base & (F.col("batch") < F.lit(last))).agg(F.max("batch")).first()[0]
-    if base is not None:
-        rows = rows.where((is_base & (F.col("batch") == base)) | (~is_base & (F.col("batch") > base)))
-    else:
-        rows = rows.where(~is_base)
-    cols = [c for c in (*enr.ENRICHED_COLUMNS, *POSITION) if c != "post_id"]
-    return (rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.struct(*POSITION)).alias("d"))
-            .select("post_id", *[F.col("d")[c].alias(c) for c in cols]))
-
-
-def read_documents(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current store: for each post_id, the document from the latest message."""
-    return _newest(spark, store_path).drop(*POSITION)
+def read_documents(store: DocumentStore, spark: SparkSession) -> DataFrame:
+    """The current enriched documents, without the log positions of their messages."""
+    return store.read(spark).drop(*POSITION)
+
+
+# ---------------------------------------------------------------- from feed to store
+
+#: Of several deliveries of a post, the one with the greatest counter wins, then the latest, then the greatest text.
+#: This needs no log position, so deliveries may arrive in any order and through any log.
+DELIVERY = ("favourites_count", "date", "raw_tweet")
+
+
+def start_feed_to_store(statuses: DataFrame, lex: Lexicon, log_path: str, store: DocumentStore, quarantine_path: str, checkpoint: str,
+                        trigger: str = DEFAULT_TRIGGER, log_fmt: str = "parquet", log_options: dict[str, str] | None = None,
+                        scorer=None) -> tuple[StreamingQuery, StreamingQuery]:
+    """The whole path as two chained streams: statuses to the message log, and the log to the document store.
+
+    The consumer reads nothing but the log.  Either stream can be stopped and started again at any point; both
+    go on from their own checkpoint, and the store ends up the same.  Use a store whose ``newest`` is
+    :data:`DELIVERY`.  With ``trigger="available_now"`` the producer ends before the consumer starts, so one call
+    carries everything that has landed into the store."""
+    producer = start_ingest(statuses, log_path, os.path.join(_require(checkpoint), "producer"), trigger, log_fmt, log_options)
+    # The log exists once the first files are through.
+    producer.processAllAvailable()
+    log = message_stream(statuses.sparkSession, log_path, fmt=log_fmt, options=log_options)
+    return producer, start_enrich(log, lex, store, quarantine_path, os.path.join(checkpoint, "consumer"), trigger, scorer, topic=None)
 
 
 # ---------------------------------------------------------------- brand sentiment

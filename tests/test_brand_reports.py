@@ -140,3 +140,23 @@ def test_posting_rate_spikes(spark, case):
     cols = list(want.columns)
     assert list(got.columns) == cols
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_sentiment_alert_drivers(spark, case):
+    d, e = case
+    neg = e[e["label"] == "Neg"]
+    rows = []
+    for a in brand.sentiment_shift_alerts(spark, d).collect():
+        hour = pd.Timestamp(a.hour)
+        mine = neg[neg["classify"] == a.brand]
+        now = mine[mine["hour"] == hour]
+        before = mine[(mine["date"] >= hour - pd.Timedelta(hours=24)) & (mine["date"] < hour)]
+        for term in {t for terms in now["terms"] for t in terms}:
+            held, earlier = (sum(term in terms for terms in part["terms"]) for part in (now, before))
+            share, share_before = held / len(now), earlier / len(before) if len(before) else 0.0
+            if share > share_before:
+                rows.append((a.brand, hour, term, held, share, share_before))
+    cols = ["brand", "hour", "term", "neg_posts", "share", "share_before"]
+    got = brand.sentiment_alert_drivers(spark, d).toPandas()
+    assert list(got.columns) == cols
+    assert _rows(got, cols) == _rows(pd.DataFrame(rows, columns=cols), cols)

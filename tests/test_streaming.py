@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from postlens.operators import brand_reports, enrich
+from postlens.sources.documents import DocumentStore
 from postlens.sources.schemas import MESSAGE, STATUS
 from postlens.sources.wordlists import Lexicon
 from postlens.streaming import jobs
@@ -39,8 +40,8 @@ def test_earlier_copy_moves_a_post_to_its_own_hour_and_brand(spark, tmp_path):
         assert got[key] == pytest.approx(values)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_store_keeps_the_newest_document_and_each_reject_once(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("merge_every", [1, 2, 100])
+def test_store_keeps_the_newest_document_and_each_reject_once(spark, tmp_path, merge_every):
     def message(offset, minute, value):
         return None, value if isinstance(value, bytes) else json.dumps(value).encode(), "device_posts", 0, offset, datetime(2024, 3, 5, 1, minute), 0
 
@@ -53,15 +54,15 @@ def test_store_keeps_the_newest_document_and_each_reject_once(spark, tmp_path, c
     for rows in arrivals:
         spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(landing)
         jobs.start_enrich(jobs.message_stream(spark, landing), LEXICON, store, bad, str(tmp_path / "checkpoint"),
-                          trigger="available_now", compact_every=compact_every).awaitTermination()
-    assert sorted((r.post_id, r.raw_tweet) for r in jobs.read_documents(spark, store).collect()) == [("a", "new"), ("b", "newest")]
+                          trigger="available_now", merge_every=merge_every).awaitTermination()
+    assert sorted((r.post_id, r.raw_tweet) for r in jobs.read_documents(DocumentStore(store), spark).collect()) == [("a", "new"), ("b", "newest")]
     assert sorted((r.offset, r.reason) for r in spark.read.parquet(bad).collect()) == [(2, "bad_json"), (4, "empty")]
-    if compact_every == 1:
+    if merge_every == 1:
         # The last batch, run again, replaces its own output, its base included.
-        last = spark.read.parquet(f"{store}/kind=change/batch=2")
-        jobs.upsert_batch(spark.createDataFrame(last.collect(), last.schema), store, 2, compact_every)
-        assert spark.read.parquet(f"{store}/kind=base/batch=2").count() == 2
-        assert jobs.read_documents(spark, store).count() == 2
+        last = spark.read.parquet(f"{store}/kind=change/writer=stream/batch=2")
+        DocumentStore(store).write(spark.createDataFrame(last.collect(), last.schema), "stream", 2, merge=True)
+        assert spark.read.parquet(f"{store}/kind=base/writer=stream/batch=2").count() == 2
+        assert jobs.read_documents(DocumentStore(store), spark).count() == 2
 
 
 def test_documents_can_go_to_another_writer(spark, tmp_path):
@@ -72,3 +73,30 @@ def test_documents_can_go_to_another_writer(spark, tmp_path):
                       trigger="available_now",
                       write_batch=lambda docs, i: seen.extend((i, r.post_id, r.offset) for r in docs.collect())).awaitTermination()
     assert seen == [(0, "a", 7)]
+
+
+def test_feed_reaches_store_whatever_the_order_and_restarts(spark, tmp_path):
+    """Deliveries arrive in three orders, with restarts of both streams between files, and once with a batch run again."""
+    def status(post_id, hour, words, likes):
+        return (post_id, datetime(2024, 3, 5, hour), "en", words, None, (1, "a", likes), None, None)
+
+    files = [[status(1, 9, "great iphone", 5), status(2, 9, "bad samsung \U0001F600\n", None), status(9, 1, "no product", 1)],
+             [status(1, 8, "the iphone won", 7), status(2, 7, "bad samsung", 0)],
+             [status(1, 9, "iphone late, same likes", 7), status(1, 9, "iphone late, same like", 7)]]
+    found = []
+    for name, order in (("a", [0, 1, 2]), ("b", [2, 1, 0]), ("c", [1, 2, 0])):
+        root = str(tmp_path / name)
+        store = DocumentStore(f"{root}/store", newest=jobs.DELIVERY, fmt="json" if name == "c" else "parquet")
+        for i in order:
+            spark.createDataFrame(files[i], STATUS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+            for query in jobs.start_feed_to_store(jobs.status_stream(spark, f"{root}/landing"), LEXICON, f"{root}/log", store, f"{root}/bad",
+                                                  f"{root}/checkpoint", trigger="available_now"):
+                query.awaitTermination()
+        if name == "b":
+            log = spark.read.parquet(f"{root}/log")
+            assert log.count() == 6
+            again = spark.read.parquet(f"{root}/store/kind=change/writer=stream/batch=0")
+            store.write(spark.createDataFrame(again.collect(), again.schema), "stream", 0)
+        found.append(sorted(tuple(r) for r in jobs.read_documents(store, spark).collect()))
+    assert [(r[0], r[1].hour, r[2], r[8]) for r in found[0]] == [("1", 9, "iphone late, same likes", 7), ("2", 7, "bad samsung", 0)]
+    assert found[0] == found[1] == found[2]
