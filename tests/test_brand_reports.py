@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
 
-from postlens.plans import brand, posts
+from postlens.operators import sketches
+from postlens.plans import brand, labels, posts
 
 
 def _norm(v):
@@ -160,3 +162,41 @@ def test_sentiment_alert_drivers(spark, case):
     got = brand.sentiment_alert_drivers(spark, d).toPandas()
     assert list(got.columns) == cols
     assert _rows(got, cols) == _rows(pd.DataFrame(rows, columns=cols), cols)
+
+
+def test_emoji_usage(spark, case):
+    d, e = case
+    symbols = {}
+    for r in spark.read.parquet(os.path.join(d, "lexicon.parquet")).collect():
+        if r.kind and r.kind.strip().lower().startswith("emo"):
+            symbols.setdefault(r.kind.strip().lower(), set()).add(r.term.strip())
+    found = {}
+    for row in e.itertuples():
+        for kind, signs in symbols.items():
+            n = (sum(t in signs for t in re.split(r"[ \t\n\x0b\f\r]+", row.raw_tweet)) if kind.startswith("emoticon")
+                 else sum(row.raw_tweet.count(s) for s in signs))
+            if n:
+                total, posts_with = found.get((row.classify, kind), (0, 0))
+                found[row.classify, kind] = total + n, posts_with + 1
+    assert {(r.brand, r.kind): (r.occurrences, r.posts) for r in brand.emoji_usage(spark, d).collect()} == found
+
+
+def test_sample_is_fair_and_repeatable(spark, case):
+    d, e = case
+    drawn = sketches.stratified_sample(posts.enrich_statuses(spark, d), fraction=0.2)
+    rows = sorted(tuple(r) for r in drawn.collect())
+    assert rows == sorted(tuple(r) for r in drawn.repartition(5).collect())
+    brands_of = dict(zip(e["post_id"], e["classify"], strict=True))
+    assert len({i for i, _ in rows}) == len(rows) and all(brands_of[i] == b for i, b in rows)
+    for name, n in e["classify"].value_counts().items():
+        assert abs(sum(b == name for _, b in rows) - 0.2 * n) <= 3 * math.sqrt(0.16 * n) + 1
+
+
+def test_score_quantiles_are_within_their_error(spark, case):
+    d, _ = case
+    latest = labels.latest_model_scores(spark, d).toPandas().dropna(subset=["predict"])
+    for r in labels.approx_score_quantiles(spark, d).collect():
+        scores = latest[latest["model"] == r.model]["predict"].sort_values().to_numpy()
+        assert r.n == len(scores)
+        for share, value in zip((0.25, 0.5, 0.75, 0.99), (r.p25, r.p50, r.p75, r.p99), strict=True):
+            assert (scores < value).mean() <= share + 1e-3 and (scores <= value).mean() >= share - 1e-3
