@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +23,36 @@ from postlens.llm.tables import corpus_table, scan_texts
 
 TOKEN = re.compile(
     r"<!--(?:.*?-->|.*\Z)|<[!?][^>]*+>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements whose content is no markup.
-RAW = frozenset("script style title textarea noscript iframe template svg math object canvas".split())
+RAW = frozenset("script style title textarea noscript iframe template svg object canvas annotation annotation-xml".split())
 #: Elements that are never main text.
 LEFT_OUT = RAW | frozenset("head nav footer aside form button select menu dialog audio video".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run on inside a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small "
-                   "span strike strong sub sup time tt u var".split())
+                   "span strike strong sub sup time tt u var "
+                   # Formulas.
+                   "math menclose mfenced mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                   "mtd mtext mtr munder munderover semantics".split())
 #: Open elements that a start tag ends: a paragraph by any block, items and cells by their like.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 #: Where such an ending stops looking.
 HOLDS = frozenset("ul ol dl table tbody thead tfoot article section main div body".split())
-#: Starts of class and id names of page furniture, and of names that mark content all the same.
-FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
-                       r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|"
-                       r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
-CONTENT = re.compile(r"(?:^|\s)(?:article|content|entry|main|post|story)(?=$|[\s_-])", re.I)
+#: Words of class, id and role names that mark page furniture, words that such names also hold, and words that
+#: begin the names of what holds the text.  A name counts as a whole: "related-links" is furniture, "related-work" is not.
+FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+                      "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
+                      "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split())
+BESIDE = frozenset("area articles bar block body bottom box button buttons container content footer form group header icons inner item items "
+                   "left link links list main message messages outer overlay page panel post posts right row section signup site slot "
+                   "stories thread title top unit wrap wrapper".split())
+CONTENT = frozenset("article content entry main post story".split())
+#: Where an id marks furniture inside an article.  Other elements there have ids made from their headings.
+NAMED = frozenset("div ul ol dl table".split())
 
 #: Elements that are paragraphs themselves, so that their points start at what holds them.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
@@ -54,16 +64,34 @@ LEAST_SIBLING, SIBLING_SHARE = 10.0, 0.2
 #: many characters or ends a sentence.
 PROSE_LINKS, PROSE_SIZE = 0.25, 80
 SENTENCE_END = re.compile(r"[.!?:\u2026\u3002\uff01\uff1f][\"')\]\u00bb\u201d\u2019]*\Z")
+#: Elements around a paragraph that get points from it.
+REACH = 50
 #: Points that an element has for being meant as the main text.
 MEANT = {"article": 25.0, "main": 10.0}
 
 
+def is_furniture(attributes: str, with_id: bool) -> bool:
+    """Whether an element's names say that it is no content."""
+    found = False
+    for kind, *values in NAMES.findall(attributes):
+        if with_id or kind.lower() != "id":
+            for name in " ".join(values).split():
+                parts = [p for p in re.split(r"[_-]+|(?<=[a-z])(?=[A-Z])", name) if p]
+                parts = [p.lower() for p in parts if not p.isdigit()]
+                marks = not FURNITURE.isdisjoint(parts)
+                if parts and parts[0] in CONTENT and not marks:
+                    return False
+                found = found or marks and all(p in FURNITURE or p in BESIDE for p in parts)
+    return found
+
+
 def main_text(page: str) -> str:
     """Blocks of the page's main text in page order, joined by empty lines."""
     parents, tags, text_size, link_size = [-1], ["html"], [0], [0]
     blocks: list[tuple[int, str]] = []
     open_elements: list[tuple[str, int]] = [("html", 0)]
     parts: list[str] = []
+    opened = Counter(["html"])
     links = left_out = 0
     link_characters = 0
 
@@ -88,8 +116,9 @@ def main_text(page: str) -> str:
         nonlocal left_out
         if not left_out:
             end_block()
-        for _, node in open_elements[depth:]:
+        for name, node in open_elements[depth:]:
             left_out -= node < 0
+            opened[name] -= 1
         del open_elements[depth:]
 
     at = 0
@@ -102,7 +131,7 @@ def main_text(page: str) -> str:
         if token["end"]:
             if tag == "a":
                 links = max(0, links - 1)
-            elif tag not in INLINE:
+            elif tag not in INLINE and opened[tag]:
                 depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
                 if depth:
                     close(depth)
@@ -126,10 +155,10 @@ def main_text(page: str) -> str:
                 break
         if not left_out:
             end_block()
-        names = " ".join(next(filter(None, m), "") for m in NAMES.findall(token["attributes"]))
-        inside_article = any(name == "article" for name, _ in open_elements)
-        furniture = tag in LEFT_OUT or tag == "header" and not inside_article or (
-            tag not in ("html", "body", "article", "main") and FURNITURE.search(names) and not CONTENT.search(names))
+        with_id = tag in NAMED or not opened["article"] and tag not in PARAGRAPHS
+        furniture = tag in LEFT_OUT or tag == "header" and not opened["article"] or (
+            tag not in ("html", "body", "article", "main") and is_furniture(token["attributes"], with_id))
+        opened[tag] += 1
         if left_out or furniture:
             open_elements.append((tag, -1))
             left_out += 1
@@ -160,7 +189,7 @@ def main_elements(blocks: list[tuple[int, str]], parents: list[int], tags: list[
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         element = parents[node] if tags[node] in PARAGRAPHS and node else node
         share = 1
-        while element >= 0:
+        while element >= 0 and share <= REACH:
             points[element] += worth / share
             element, share = parents[element], share + 1
         ends_sentence[node] = ends_sentence[node] or SENTENCE_END.search(text[-8:]) is not None

@@ -97,9 +97,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Both have ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score`` (the distance); ties go to the smaller id.  A query does not find rows of its own
-    id, and vectors of another length than its own."""
+    id, and vectors of another length than its own.  Every id asks once, with its smallest vector if it has several, and is
+    found once, at its nearest vector."""
     spark = vectors.sparkSession
-    corpus, queries = usable(vectors), usable(queries)
+    corpus, queries = usable(vectors), usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     size = queries.agg(F.sum(F.size("embedding") * 8)).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_BYTES))
     found = None
@@ -113,7 +114,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         part = corpus.mapInArrow(_block_search(shared, k), "query_id long, vec_id long, score double")
         found = part if found is None else found.unionByName(part)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -130,10 +131,14 @@ def _block_search(shared, k: int):
                     continue
                 forest = Forest(values[starts[same][:, None] + np.arange(queries.shape[1])])
                 strings = forest.strings(queries)
+                # Rows that repeat an id must not push out others.
+                wanted = k + len(same) - len(np.unique(ids[same]))
                 steps = [forest.ranges(strings, free) for free in range(BITS + 1)]
                 for q, (query_id, query) in enumerate(zip(query_ids.tolist(), queries, strict=True)):
-                    found, distances = forest.search(query, k, [(low[q], high[q]) for low, high in steps], ids[same] == query_id)
-                    best = np.lexsort((ids[same][found], distances))[:k]
+                    found, distances = forest.search(query, wanted, [(low[q], high[q]) for low, high in steps], ids[same] == query_id)
+                    order = np.lexsort((ids[same][found], distances))
+                    _, first = np.unique(ids[same][found][order], return_index=True)
+                    best = order[np.sort(first)[:k]]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(best), query_id)), pa.array(ids[same][found[best]]), pa.array(distances[best])],
                         names=["query_id", "vec_id", "score"])

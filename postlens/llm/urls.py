@@ -94,12 +94,12 @@ def url_path(url: F.Column) -> F.Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: F.Column, path: F.Column, path_lengths: list[int]) -> F.Column:
-    """Every rule that could fit a URL, longest first: its host and parent domains,
-    each with the start of its path in the lengths that rules have."""
+def rule_keys(host: F.Column, path: F.Column, labels: int, path_lengths: list[int]) -> F.Column:
+    """Every rule that could fit a URL, longest first: its host and parent domains of at most ``labels``
+    labels, each with the start of its path in the lengths that rules have."""
     parts = F.split(host, r"\.")
     n = F.size(parts)
-    domains = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(parts, i, n), "."))
+    domains = F.transform(F.sequence(F.greatest(F.lit(1), n - (labels - 1)), n), lambda i: F.array_join(F.slice(parts, i, n), "."))
     starts = F.array_compact(F.array(*[F.when(F.length(path) >= k, F.substring(path, 1, k)) for k in path_lengths]))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
     return F.transform(F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("order"), k.alias("key")))),
@@ -111,14 +111,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     ``pages``.  ``rules`` has ``verdict`` (block or allow), ``host`` and ``path``.  A URL that no rule
     fits gets ``unlisted``; null and malformed URLs have an empty host and path."""
     lengths = sorted((r[0] for r in rules.select(F.length("path")).distinct().collect()), reverse=True)
+    labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    universe = pages.select(F.explode(rule_keys(host, path, lengths)).alias("key"))
+    universe = pages.select(F.explode(rule_keys(host, path, labels, lengths)).alias("key"))
     keys = rules.select("verdict", F.concat("host", "path").alias("key"))
     blocks, allows = (filter_cascade(universe, keys.where(F.col("verdict") == v)) for v in ("block", "allow"))
     rule = F.get(F.filter(F.col("__keys"), lambda k: blocks(k) | allows(k)), F.lit(0))
     kept = without(pages, ["host", "path", "rule", "verdict"])
     judged = (pages.withColumns({"__host": host, "__path": path})
-              .withColumn("__keys", rule_keys(F.col("__host"), F.col("__path"), lengths)).withColumn("__rule", rule))
+              .withColumn("__keys", rule_keys(F.col("__host"), F.col("__path"), labels, lengths)).withColumn("__rule", rule))
     verdict = F.when(F.col("__rule").isNull(), F.lit(unlisted)).when(blocks(F.col("__rule")), F.lit("block")).otherwise(F.lit("allow"))
     return judged.select(*[F.col(f"`{c}`") for c in kept], F.col("__host").alias("host"), F.col("__path").alias("path"),
                          F.col("__rule").alias("rule"), verdict.alias("verdict"))

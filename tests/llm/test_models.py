@@ -37,6 +37,15 @@ def test_neighbour_ties_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_one_query_and_one_neighbour(spark):
+    rows = [(0, [0.0, 1.0]), (0, [0.0, 1.0]), (0, [5.0, 5.0])] + [(i, [float(i), 1.0]) for i in range(1, 30) for _ in range(3)] + [(7, [0.5, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for parts in (1, 5):
+        found = neighbours.nearest_neighbours(vectors.repartition(parts), vectors.where("vec_id = 0")).orderBy("rank").collect()
+        # Id 7 counts at its nearest vector.
+        assert [(r.vec_id, r.score) for r in found] == [(7, 0.5)] + [(i, float(i)) for i in (1, 2, 3, 4, 5, 6, 8, 9, 10)]
+
+
 def _held_out(spark, folder, job, label):
     labels = {r.doc_id: r[label] for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).collect()}
     rows = job(spark, folder).collect()

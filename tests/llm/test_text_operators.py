@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -207,6 +208,28 @@ def test_prose_beside_the_longest_part_stays(beside, wrap):
     assert "More news" not in found
 
 
+def test_article_text_stays_whatever_its_names():
+    page = """<article><h1 id="share">Fish</h1><h2 id="social-impact">Social impact</h2><p>It fed the town.</p>
+      <section class="related-work" id="comments-on-method"><p>Others counted boats.</p></section><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn>
+      <annotation>x=2</annotation></math> nets.</p><div class="ad">Buy</div><div class="ad-slot_2">Now</div><div id="comments"><p>First!</p></div>
+      <ul class="share-buttons"><li>Mail</li></ul><div class="post-content sidebar"><p>The end.</p></div></article>"""
+    assert html.main_text(page).split("\n\n") == ["Fish", "Social impact", "It fed the town.", "Others counted boats.", "So x=2 nets.", "The end."]
+
+
+def test_deep_pages_take_time_in_proportion():
+    start = time.process_time()
+    assert html.main_text("<div>" * 100_000 + "deep, text" + "</div></p></b>" * 100_000) == "deep, text"
+    assert html.main_text("<div>a, b" * 20_000).count("a, b") == 20_000
+    assert time.process_time() - start < 20
+
+
+def test_long_hosts_are_judged_by_their_last_labels(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "Example.com/de/x", "old"), (2, "http://com/de/", "old"), (3, None, "old")], "page_id int, url string, rule string")
+    rules = spark.createDataFrame([("block", "example.com", "/de/"), ("block", "b.net", "/")], "verdict string, host string, path string")
+    assert [(r.rule, r.verdict) for r in urls.judge_urls(pages, rules).orderBy("page_id").collect()] == [("example.com/de/", "block"), (None, "allow"), (None, "allow")]
+    assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents):
     benchmark = spark.createDataFrame([(None, "a b c"), (1, None)], "item_id long, text string")
     jobs = [lambda d: mixing.mix_sources(d, mixing.rotating_weights(d)), lambda d: decontaminate.find_leaks(d, benchmark),
