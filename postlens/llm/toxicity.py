@@ -29,8 +29,6 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 o
 
 #: Labelled documents of each class that a model is fitted on at most.
 LABELLED_PER_CLASS = 10_000
-#: Words whose scores are kept, most telling first; every other word scores as a word without evidence.
-LEXICON_WORDS = 20_000
 #: A word's first bytes count as a term too, so that unseen forms of a word are known by its stem.
 STEM_BYTES = 4
 #: Strength of the Dirichlet prior, as a share of each class's counted words.
@@ -133,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         odds = F.log(toxic / (n_toxic * (1 + PRIOR_SHARE) - toxic)) - F.log(clean / (n_clean * (1 + PRIOR_SHARE) - clean))
         sure = odds - F.lit(STANDARD_ERRORS) * F.sqrt(1 / toxic + 1 / clean)
         rows = (counts.where(odds > LEAST_ODDS).select("word", (sure - DRIFT).alias("score")).where(F.col("score") > 0)
-                .orderBy(F.desc("score"), "word").limit(LEXICON_WORDS).collect())
+                .orderBy(F.desc("score"), "word").collect())
     counts.unpersist()
     model = ToxicityModel({bytes(r["word"]): r["score"] for r in rows}, -DRIFT, 1.0, 1.0)
     if rows:
