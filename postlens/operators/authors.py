@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import brands, text, wire
-from postlens.operators.statuses import earliest_copy, in_scope
+from postlens.operators.statuses import earliest_copy, first_posts, in_scope
 
 
 def _author_posts(statuses: DataFrame) -> DataFrame:
@@ -183,11 +183,7 @@ def brand_switches(statuses: DataFrame) -> DataFrame:
 
     Takes the producer's posts, one per id.  Weeks start on Monday, UTC.  A week in which the leading brands tie has no
     main brand and is passed over.  Posts collapse to counts per author, week and brand before authors are looked at."""
-    words = text.full_text()
-    # The earliest copy of a post; the text, then the author, decide between equal ones.
-    order = F.struct("created_at", words, F.col("user.id").isNull(), "user.id")
-    posts = (in_scope(statuses).groupBy("id").agg(F.min_by(F.struct("created_at", words.alias("words"), F.col("user.id").alias("user_id")), order).alias("p"))
-             .select("p.*").where(F.col("user_id").isNotNull()))
+    posts = first_posts(in_scope(statuses), F.col("user.id")).where(F.col("user_id").isNotNull())
     day = wire.utc_day("created_at")
     counts = (posts.groupBy("user_id", F.date_sub(day, F.weekday(day)).alias("week"), brands.classify_brand("words").alias("brand"))
               .agg(F.count(F.lit(1)).alias("n")))

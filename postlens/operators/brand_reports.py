@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import brands, rules, scoring, wire
+from postlens.functions.text import full_text
+from postlens.operators.enrich import lexicon_sentiment
+from postlens.operators.statuses import first_posts, in_scope, language_filter, track_filter
+from postlens.sources.wordlists import Lexicon
 from postlens.workspace import cut_lineage
 
 
@@ -176,3 +180,64 @@ def author_sentiment_profile(enriched_with_author: DataFrame) -> DataFrame:
                  (F.sum("signed_sum") / F.sum("signed_n")).alias("mean_signed"),
                  F.min_by("classify", F.struct(-F.col("n"), F.col("classify"))).alias("top_brand"))
             .select("user_id", F.col("posts").cast("bigint"), "pos_share", "mean_signed", "top_brand"))
+
+
+def sentiment_by_language(statuses: DataFrame, lex: Lexicon) -> DataFrame:
+    """Daily sentiment of posts about tracked products per brand and language tag, in all languages.
+
+    Shows what a feed of English posts leaves out.  ``no_hit_posts`` counts posts without any word of the
+    lexicon, which says little about languages that it does not cover."""
+    tag = F.coalesce(F.nullif(F.lower(F.trim("lang")), F.lit("")), F.lit("unknown"))
+    posts = first_posts(track_filter(statuses), tag).select(
+        "words", wire.utc_day("created_at").alias("day"), tag.alias("lang_tag"), brands.classify_brand("words").alias("brand"))
+    scored = lexicon_sentiment(posts, F.col("words"), lex, ["day", "brand", "lang_tag"])
+    counts = scored.groupBy("day", "brand", "lang_tag").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("label") == "Pos").alias("pos_posts"), F.count_if(F.col("label") == "Neg").alias("neg_posts"),
+        F.count_if(F.col("neg_hits") + F.col("pos_hits") == 0).alias("no_hit_posts"), F.avg(_signed()).alias("mean_signed"))
+    return counts.select("day", "brand", "lang_tag", "posts", (F.col("posts") / F.sum("posts").over(Window.partitionBy("day", "brand"))).alias("share"),
+                         "pos_posts", "neg_posts", "no_hit_posts", "mean_signed")
+
+
+def sentiment_gap(statuses: DataFrame, lex: Lexicon) -> DataFrame:
+    """Daily gap between the mean sentiment of Apple and Samsung posts, with a 95% margin.
+
+    An author's posts are no independent opinions, so the margin adds up how far each author pulls the gap from where it
+    would be without them.  Posts without an author count as one author each."""
+    posts = first_posts(in_scope(statuses), F.col("user.id")).select(
+        "words", wire.utc_day("created_at").alias("day"), brands.classify_brand("words").alias("brand"),
+        F.coalesce(F.col("user_id").cast("string"), F.concat(F.lit("post "), F.col("id").cast("string"))).alias("author")).where(
+        F.col("brand").isin("apple", "samsung"))
+    by_author = (lexicon_sentiment(posts, F.col("words"), lex, ["day", "brand", "author"]).groupBy("day", "brand", "author")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum(_signed()).alias("s")))
+    of = lambda brand, value: F.sum(F.when(F.col("brand") == brand, value).otherwise(0))
+    days = by_author.groupBy("day").agg(*[of(b, F.col(c)).alias(f"{b}_{name}") for b in ("apple", "samsung") for c, name in (("n", "posts"), ("s", "sum"))],
+                                        *[of(b, F.lit(1)).alias(f"{b}_authors") for b in ("apple", "samsung")]).where("apple_posts > 0 AND samsung_posts > 0")
+    mean = {b: F.col(f"{b}_sum") / F.col(f"{b}_posts") for b in ("apple", "samsung")}
+    pull = lambda brand: (F.col("s") - F.col("n") * mean[brand]) / F.col(f"{brand}_posts")
+    pulls = (by_author.join(days, "day").groupBy("day", "author")
+             .agg(F.sum(F.when(F.col("brand") == "apple", pull("apple")).otherwise(-pull("samsung"))).alias("pull"))
+             .groupBy("day").agg(F.sum(F.col("pull") * F.col("pull")).alias("squares")))
+    margin = F.when((F.col("apple_authors") > 1) & (F.col("samsung_authors") > 1), 1.96 * F.sqrt("squares"))
+    return days.join(pulls, "day").select("day", "apple_posts", "samsung_posts", (mean["apple"] - mean["samsung"]).alias("gap"), margin.alias("margin"))
+
+
+def quote_reactions(statuses: DataFrame, lex: Lexicon) -> DataFrame:
+    """How the people who quote a post feel, against the mood of the post itself: many quotes ``against`` it are a backlash."""
+    quoted = F.col("quoted_status.id")
+    rows = language_filter(statuses).where(quoted.isNotNull()).select(
+        quoted.alias("quoted_id"), "id", "created_at", full_text().alias("words"),
+        F.coalesce("quoted_status.extended_tweet.full_text", "quoted_status.text", F.lit("")).alias("quoted_tweet"))
+    # Both are partial aggregations, so a post that everyone quotes fills no task.
+    quotes = rows.groupBy("quoted_id", "id").agg(F.min_by("words", F.struct("created_at", F.col("words").isNull(), "words")).alias("words"))
+    originals = rows.groupBy("quoted_id").agg(F.min(F.struct(-F.length("quoted_tweet"), "quoted_tweet"))["quoted_tweet"].alias("quoted_tweet"))
+
+    def with_mood(texts: DataFrame, column: str, keep: list[str]) -> DataFrame:
+        lead = F.coalesce(F.col("pos_hits") - F.col("neg_hits"), F.lit(0))
+        return lexicon_sentiment(texts, F.col(column), lex, keep).select(
+            *keep, F.when(lead > 0, "positive").when(lead < 0, "negative").otherwise("neutral").alias("mood"))
+
+    counts = with_mood(quotes, "words", ["quoted_id"]).groupBy("quoted_id").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count_if(F.col("mood") == "positive").alias("pos_quotes"), F.count_if(F.col("mood") == "negative").alias("neg_quotes"))
+    against = F.when(F.col("mood") == "positive", F.col("neg_quotes")).when(F.col("mood") == "negative", F.col("pos_quotes")).otherwise(0)
+    return with_mood(originals, "quoted_tweet", ["quoted_id", "quoted_tweet"]).join(counts, "quoted_id").select(
+        "quoted_id", "quoted_tweet", "mood", "quotes", "pos_quotes", "neg_quotes", against.cast("bigint").alias("against"))

@@ -98,3 +98,11 @@ def earliest_copy(statuses: DataFrame, fields: dict[str, F.Column],
     return (statuses.groupBy("id")
             .agg(F.min_by(picked, order).alias("_copy"), *[c.alias(n) for n, c in extra.items()])
             .select("id", *[F.col("_copy")[n].alias(n) for n in fields], *extra))
+
+
+def first_posts(statuses: DataFrame, *last: F.Column) -> DataFrame:
+    """One row per id with ``created_at``, ``words`` (full text), ``user_id`` and ``lang``: those of the earliest copy.
+    The smallest text decides between equal times, and then the smallest of ``last``, nulls last."""
+    order = F.struct("created_at", full_text().isNull(), full_text(), *[part for c in last for part in (c.isNull(), c)])
+    copy = F.struct("created_at", full_text().alias("words"), F.col("user.id").alias("user_id"), "lang")
+    return statuses.groupBy("id").agg(F.min_by(copy, order).alias("copy")).select("id", "copy.*")

@@ -51,6 +51,18 @@ def sentiment_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.sentiment_alert_drivers(enrich_statuses(spark, data_dir))
 
 
+def brand_sentiment_daily_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.sentiment_by_language(tables.statuses(spark, data_dir), load_lexicon(spark, data_dir))
+
+
+def brand_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.sentiment_gap(tables.statuses(spark, data_dir), load_lexicon(spark, data_dir))
+
+
+def quote_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return br.quote_reactions(tables.statuses(spark, data_dir), load_lexicon(spark, data_dir))
+
+
 def posting_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.posting_rate_spikes(enrich_statuses(spark, data_dir))
 

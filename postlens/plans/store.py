@@ -4,7 +4,10 @@ and merging fresh documents."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from postlens.functions import wire
 from postlens.operators import messages as msg
 from postlens.operators import piece_scores, store
 from postlens.plans.log import enriched_messages
@@ -43,6 +46,29 @@ def upsert_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_written(spark, out + "/store")
 
 
+def archive_documents(docs: DataFrame, archive: DocumentStore, remaining: DocumentStore, cutoff: str) -> None:
+    """Move documents dated before ``cutoff`` from a store to an archive split by UTC day, and the others to ``remaining``.
+
+    The archive is complete before the remaining store is written, so a run that stops half-way loses nothing, and since both are keyed it
+    can be repeated.  Documents without a valid date are never old."""
+    date = wire.parse_wire_date("date", allow_offset=False)
+    old = F.coalesce(date < F.to_timestamp(F.lit(cutoff)), F.lit(False))
+    archive.write(docs.where(old).withColumn("day", wire.utc_day(date)))
+    remaining.write(docs.where(~old))
+
+
+def archive_post_store(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-04 00:00:00+00:00") -> DataFrame:
+    """Archive old documents; return where every document is now."""
+    out = job_dir(spark, "archive_post_store")
+    archive = DocumentStore(out + "/archive", StructType([*STORED_DOCUMENT.fields, StructField("day", DateType())]), key="_id", newest=(), split="day")
+    remaining = DocumentStore(out + "/store", STORED_DOCUMENT, key="_id", newest=())
+    archive_documents(tables.post_store(spark, data_dir), archive, remaining, cutoff)
+    columns = [c for c in STORED_DOCUMENT.names if c != "_id"]
+    return (archive.read(spark).withColumn("place", F.lit("archive"))
+            .unionByName(remaining.read(spark).withColumns({"place": F.lit("store"), "day": F.lit(None).cast("date")}))
+            .select("_id", "place", "day", *columns))
+
+
 def rescore_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored document with the supplied model, write the predictions to a table and return it."""
     out = job_dir(spark, "rescore_post_store")
@@ -106,3 +132,15 @@ SELECT coalesce(l.post_id, s.post_id) AS post_id,
        CAST(coalesce(l.log_messages, 0) AS BIGINT) AS log_messages
 FROM log_ids l FULL OUTER JOIN store_ids s ON l.post_id = s.post_id
 """
+
+ARCHIVE_POST_STORE_SQL = r"""
+WITH dated AS (
+    SELECT *, CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS moment
+    FROM post_store
+), placed AS (
+    SELECT *, coalesce(moment < TIMESTAMP '2024-03-04', false) AS old FROM dated
+)
+SELECT _id, CASE WHEN old THEN 'archive' ELSE 'store' END AS place, CASE WHEN old THEN CAST(moment AS DATE) END AS day,
+       post_id, date, raw_tweet, tweet, classify, predict, label, favourites_count
+FROM placed
+"""

@@ -33,7 +33,8 @@ class DocumentStore:
 
     ``schema`` declares the documents' columns.  ``key`` identifies a document and is never null.
     ``newest`` names the columns that order versions of a document, most telling first and nulls lowest; equal
-    versions are ordered by the other columns, so every read returns the same one.
+    versions are ordered by the other columns, so every read returns the same one.  ``split`` names a column by whose values
+    documents lie in folders of their own, so that a read of some values skips the rest.
     """
 
     path: str
@@ -42,10 +43,11 @@ class DocumentStore:
     newest: tuple[str, ...] = POSITION
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    split: str | None = None
 
     def _save(self, docs: DataFrame, kind: str, writer: str, batch: int) -> None:
         folder = os.path.join(self.path, f"kind={kind}", f"writer={writer}", f"batch={batch}")
-        docs.write.format(self.fmt).options(**self.options).mode("overwrite").save(folder)
+        docs.write.format(self.fmt).options(**self.options).mode("overwrite").save(folder, partitionBy=self.split)
 
     def write(self, docs: DataFrame, writer: str | None = None, batch: int = 0, merge: bool = False) -> None:
         """Add ``docs``.  A stream passes its own name as ``writer`` and the number of the micro-batch, and now and then

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.types import DateType, StructField, StructType
 
+from postlens.plans.store import archive_documents
 from postlens.sources.documents import DocumentStore, upsert_documents
+from postlens.sources.schemas import STORED_DOCUMENT
 
 SCHEMA = "_id string, text string, version int"
 
@@ -68,3 +72,20 @@ def test_database_writes_replace_by_key_and_keep_the_rest(spark, tmp_path):
     for docs in ([("a", "1", 1), ("b", "1", 1)], [("b", "2", 2), ("c", "2", 2)], [("b", "2", 2)]):
         upsert_documents(spark.createDataFrame(docs, SCHEMA), "collection", {"folder": str(tmp_path)})
     assert {f: json.load(open(tmp_path / f))["text"] for f in os.listdir(tmp_path)} == {"a": "1", "b": "2", "c": "2"}
+
+
+def test_archiving_can_stop_and_repeat(spark, tmp_path):
+    """Also with documents that come late for a day that is archived already."""
+    def doc(_id, date):
+        return (_id, None, date, _id, _id, "apple", "0.5", "Pos", "1")
+
+    archive = DocumentStore(str(tmp_path / "archive"), StructType([*STORED_DOCUMENT.fields, StructField("day", DateType())]), "_id", (), split="day")
+    docs = [doc("a", "2024-03-01 10:00:00"), doc("b", "2024-03-02 00:00:00"), doc("c", "2024-03-05 00:00:00"), doc("d", "2024-02-30 00:00:00"), doc("e", None)]
+    archive.write(spark.createDataFrame([(*docs[0], date(2024, 3, 1))], archive.schema))  # What a run that stopped has left.
+    store = spark.createDataFrame(docs, STORED_DOCUMENT)
+    for run, late in enumerate([[], [], [doc("f", "2024-03-01 23:59:59")]]):
+        remaining = DocumentStore(str(tmp_path / str(run)), STORED_DOCUMENT, "_id", ())
+        archive_documents(store.union(spark.createDataFrame(late, STORED_DOCUMENT)), archive, remaining, "2024-03-04 00:00:00+00:00")
+        store = remaining.read(spark)
+        assert sorted(r._id for r in store.collect()) == ["c", "d", "e"]
+        assert sorted((r._id, r.day.day) for r in archive.read(spark).collect()) == [("a", 1), ("b", 2)] + [("f", 1)] * (run == 2)
