@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -135,6 +136,17 @@ class ItemAutomaton:
         return spans, items
 
 
+class BenchmarkItems:
+    """Items as they travel to the executors.  Their automaton is built once in each Python worker, at its first task."""
+
+    def __init__(self, items: list[tuple[str, bytes | None]], window: int):
+        self.items, self.window = items, window
+
+    @cached_property
+    def automaton(self) -> ItemAutomaton:
+        return ItemAutomaton(self.items, self.window)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: list[str] | None = None) -> DataFrame:
     """Add ``n_words``, ``leaks`` (word spans that occur in the benchmark, in order; spans
     from different passes may overlap) and ``leaked_items`` (ids as strings, sorted) to ``docs``.
@@ -148,9 +160,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep
     names = [f"leaks_{i}" for i in range(passes)]
     for i, name in enumerate(names):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in part])
+        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkItems([(r["item"], r["text"]) for r in part], window))
         last = i == passes - 1
-        docs = scan_texts(docs, _leak_scan(shared, window),
+        docs = scan_texts(docs, _leak_scan(shared),
                           f"n_words long, {name} struct<spans: array<struct<start: int, end: int>>, items: array<string>>",
                           keep=[*keep, *names[:i]] if last and keep is not None else None)
         if not last:
@@ -160,9 +172,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep
     return docs.select(*[F.col(f"`{c}`") for c in without(docs, [*names, "leaks", "leaked_items"])], leaks, found)
 
 
-def _leak_scan(shared, window: int):
+def _leak_scan(shared):
     def make_scan():
-        automaton = ItemAutomaton(shared.value, window)
+        automaton = shared.value.automaton
 
         def scan(texts):
             tokens = [words(t) for t in texts]
