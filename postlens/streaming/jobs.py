@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions import scoring, text, wire
+from postlens.functions import brands, scoring, text, wire
 from postlens.operators import enrich as enr
 from postlens.operators import messages as msg
 from postlens.operators import statuses as st
@@ -151,6 +151,43 @@ def start_feed_to_store(statuses: DataFrame, lex: Lexicon, log_path: str, store:
     return producer, start_enrich(log, lex, store, quarantine_path, os.path.join(checkpoint, "consumer"), trigger, scorer, topic=None)
 
 
+# ---------------------------------------------------------------- posts with a model's scores
+
+def start_scored_posts(statuses: DataFrame, scores: DataFrame, model: str, sink_path: str, checkpoint: str,
+                       trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Join posts and the scores that an external ``model`` gives them, two streams that may be days apart.
+
+    Nothing waits for its other half.  Every batch writes what it learns of each post: its earliest copy, its greatest
+    counter, its latest score.  :func:`read_scored_posts` puts the parts together, which gives the same
+    documents in whatever order and however often they came, so neither stream has state or late rows."""
+    words = text.full_text()
+    copy, score = F.struct("created_at", words.alias("raw_tweet")), F.struct("scored_at", "logits")
+    posts = st.in_scope(statuses).select(F.col("id").alias("post_id"), copy.alias("copy"), F.col("user.favourites_count").alias("favourites_count"),
+                                         F.lit(None).cast("struct<scored_at: timestamp, logits: array<double>>").alias("score"))
+    scored = scores.where(F.col("model") == model).select("post_id", F.lit(None).cast("struct<created_at: timestamp, raw_tweet: string>").alias("copy"),
+                                                          F.lit(None).cast("bigint").alias("favourites_count"), score.alias("score"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_documents(_parts_together(batch), _batch_dir(sink_path, batch_id))
+
+    w = (posts.unionByName(scored).writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", _require(checkpoint)).outputMode("append"))
+    return _trigger(w, trigger).start()
+
+
+def _parts_together(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("post_id").agg(F.min("copy").alias("copy"), F.max("favourites_count").alias("favourites_count"), F.max("score").alias("score"))
+
+
+def read_scored_posts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Every post that has arrived, with its latest score or nulls."""
+    posts = _parts_together(spark.read.parquet(sink_path)).where(F.col("copy").isNotNull())
+    found = scoring.score_columns(F.col("score.logits"))
+    return posts.select("post_id", F.col("copy.created_at").alias("date"), F.col("copy.raw_tweet").alias("raw_tweet"), text.clean_text("copy.raw_tweet").alias("tweet"),
+                        brands.classify_brand("copy.raw_tweet").alias("classify"), found["predict"].alias("predict"), found["label"].alias("label"),
+                        "favourites_count", F.col("score.scored_at").alias("scored_at"))
+
+
 # ---------------------------------------------------------------- brand sentiment
 
 def _post_stream(statuses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from postlens.operators import brand_reports, enrich
 from postlens.sources.documents import DocumentStore
-from postlens.sources.schemas import MESSAGE, STATUS
+from postlens.sources.schemas import MESSAGE, MODEL_SCORE, STATUS
 from postlens.sources.wordlists import Lexicon
 from postlens.streaming import jobs
 
@@ -100,3 +100,18 @@ def test_feed_reaches_store_whatever_the_order_and_restarts(spark, tmp_path):
         found.append(sorted(tuple(r) for r in jobs.read_documents(store, spark).collect()))
     assert [(r[0], r[1].hour, r[2], r[8]) for r in found[0]] == [("1", 9, "iphone late, same likes", 7), ("2", 7, "bad samsung", 0)]
     assert found[0] == found[1] == found[2]
+
+
+def test_scores_find_their_posts_in_any_order(spark, tmp_path):
+    """A score before its post, one after it, a later one, one of another model, and a restart between all of them."""
+    scores = [[(1, "m", [0.0, 2.0], datetime(2024, 3, 5, 1)), (2, "x", [9.0, 0.0], datetime(2024, 3, 5, 1))],
+              [(1, "m", [3.0, 0.0], datetime(2024, 3, 7)), (3, "m", [], datetime(2024, 3, 7)), (8, "m", [1.0, 0.0], datetime(2024, 3, 7))], []]
+    posts = [[_status(2, 9, "my samsung")], [_status(1, 9, "my iphone late"), _status(3, 9, "my iphone")], [_status(1, 8, "my iphone")]]
+    for post_rows, score_rows in zip(posts, scores, strict=True):
+        spark.createDataFrame(post_rows, STATUS).write.mode("append").parquet(str(tmp_path / "posts"))
+        spark.createDataFrame(score_rows, MODEL_SCORE).write.mode("append").parquet(str(tmp_path / "scores"))
+        jobs.start_scored_posts(jobs.status_stream(spark, str(tmp_path / "posts")), spark.readStream.schema(MODEL_SCORE).parquet(str(tmp_path / "scores")), "m",
+                                str(tmp_path / "sink"), str(tmp_path / "checkpoint"), trigger="available_now").awaitTermination()
+    rows = jobs.read_scored_posts(spark, str(tmp_path / "sink")).orderBy("post_id").collect()
+    assert [(r.post_id, r.raw_tweet, r.classify, r.label, r.scored_at and r.scored_at.day) for r in rows] == [
+        (1, "my iphone", "apple", "Neg", 7), (2, "my samsung", "samsung", None, None), (3, "my iphone", "apple", None, 7)]
