@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from postlens.functions import brands, rules, text
 from postlens.operators import brand_reports as br
-from postlens.operators import sketches
+from postlens.operators import sketches, topics
 from postlens.operators.statuses import earliest_copy
 from postlens.plans.posts import enrich_statuses, enriched_with_author, load_lexicon
-from postlens.sources import tables
+from postlens.sources import sinks, tables
+from postlens.workspace import job_dir
 
 
 def brand_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.sentiment_hourly(enrich_statuses(spark, data_dir))
 
 
+def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of ten topics each negative product post belongs to; the topics' most telling words are written beside it."""
+    out = job_dir(spark, "complaint_topics")
+    found = topics.complaints(tables.statuses(spark, data_dir), load_lexicon(spark, data_dir))
+    sinks.write_documents(found, out + "/complaints")
+    sinks.write_documents(topics.sort_into_topics(sinks.read_written(spark, out + "/complaints")), out + "/posts")
+    posts = sinks.read_written(spark, out + "/posts")
+    sinks.write_documents(topics.telling_words(posts), out + "/words")
+    return posts.select("post_id", "topic")
+
+
 def brand_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.share_daily(enrich_statuses(spark, data_dir))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from postlens.functions import wire
 from postlens.operators import messages as msg
-from postlens.operators import piece_scores, store
+from postlens.operators import erasure, piece_scores, store
 from postlens.plans.log import enriched_messages
 from postlens.plans.posts import load_lexicon
 from postlens.sources import sinks, tables
@@ -69,6 +69,19 @@ def archive_post_store(spark: SparkSession, data_dir: str, cutoff: str = "2024-0
             .select("_id", "place", "day", *columns))
 
 
+def erase_authors(spark: SparkSession, data_dir: str, users: tuple[int, ...] = (4611686018431578114, 4611686018431578115)) -> DataFrame:
+    """Erase accounts from all tables; return how many rows went with each post.
+
+    The tables without the erased rows are written as a new data folder, and the record of removals beside them."""
+    out = job_dir(spark, "erase_authors")
+    names = ("statuses", "messages", "post_store", "model_scores", "sentiment_labels", "gold_labels")
+    marked = erasure.erase({name: tables.read_table(spark, data_dir, name) for name in names}, list(users))
+    for name, rows in erasure.remaining(marked).items():
+        sinks.write_documents(rows, tables.table_path(out, name))
+    sinks.write_documents(erasure.removals(marked), out + "/removals")
+    return sinks.read_written(spark, out + "/removals")
+
+
 def rescore_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored document with the supplied model, write the predictions to a table and return it."""
     out = job_dir(spark, "rescore_post_store")
