@@ -4,8 +4,8 @@ Every line is reduced to a key hash.  The hashes are range-partitioned
 together with document and position and sorted by them, so a frequent line
 spreads over several partitions and each partition streams through its
 lines, marking where a document meets a line first.  Lines that enough
-documents hold are looked up again, and what comes back per document is a
-bitmap of dropped lines in 64-line words, all-zero words left out; no text
+documents hold are looked up again, the most common ones in many tasks each,
+and what comes back per document is a bitmap of dropped lines in 64-line words, all-zero words left out; no text
 moves until the bitmap is applied.
 """
 
@@ -17,6 +17,10 @@ from pyspark.sql.window import Window
 
 from postlens.llm.tables import corpus_table, without
 
+#: So many lines, the most common ones, are looked up in so many parts each.  Of the lines beyond them, none makes up more
+#: than a thousandth of all.
+COMMON_LINES, PARTS = 1000, 32
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,10 +49,14 @@ def dropped_lines(docs: DataFrame, least_documents: int = 10, least_length: int
     place = ["a", "b", "doc_id", "twin"]
     ordered = lines.repartitionByRange(*place).sortWithinPartitions(*place, "pos")
     streamed = ordered.withColumn("first", F.row_number().over(Window.partitionBy(*place).orderBy("pos")) == 1)
-    frequent = (streamed.where("first").groupBy("a", "b")
-                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "twin", "pos")).alias("first_place"))
+    frequent = (streamed.groupBy("a", "b")
+                .agg(F.count_if("first").alias("n"), F.count(F.lit(1)).alias("lines"), F.min(F.struct("doc_id", "twin", "pos")).alias("first_place"))
                 .where(F.col("n") >= least_documents).drop("n"))
-    drop = ordered.join(frequent, ["a", "b"])
+    common = F.broadcast(frequent.orderBy(F.desc("lines"), "a", "b").limit(COMMON_LINES).select("a", "b", F.lit(PARTS).alias("parts")))
+    one = F.lit(1)
+    looked_up = ordered.join(common, ["a", "b"], "left").withColumn("part", F.pmod(F.hash("twin", "pos"), F.coalesce("parts", one))).drop("parts")
+    drop = looked_up.join(frequent.join(common, ["a", "b"], "left").select(
+        "a", "b", "first_place", F.explode(F.sequence(F.lit(0), F.coalesce("parts", one) - 1)).alias("part")), ["a", "b", "part"])
     if keep_first:
         drop = drop.where(~F.struct("doc_id", "twin", "pos").eqNullSafe(F.col("first_place")))
     word = F.shiftright("pos", 6)
