@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from postlens.llm.tables import corpus_table, without
 from postlens.workspace import cut_lineage
 
-#: Bits per key and hash functions of each filter: about one key in a hundred slips through.
-BITS_PER_KEY, HASHES = 10, 5
+#: At most this share of the keys that a filter does not encode slips through.
+SLIPPING = 0.01
 #: A filter has at least this many 64-bit words.
 LEAST_WORDS = 16
 
@@ -33,28 +33,33 @@ RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 class BloomFilter:
     words: list[int]
     level: int
+    hashes: int
 
     def __call__(self, key: F.Column) -> F.Column:
         """Whether the filter lets a key through."""
         table = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
         hit = lambda at: F.getbit(F.get(table, F.shiftright(at, 6).cast("int")), F.pmod(at, F.lit(64)).cast("int")) == 1
-        return reduce(lambda a, b: a & b, [hit(p) for p in bit_places(key, self.level, len(self.words))])
+        return reduce(lambda a, b: a & b, [hit(p) for p in bit_places(key, self.level, self.hashes, len(self.words))])
 
 
-def bit_places(key: F.Column, level: int, words: int) -> list[F.Column]:
-    return [F.pmod(F.xxhash64(F.lit(level * HASHES + i), key), F.lit(words * 64)) for i in range(HASHES)]
+def bit_places(key: F.Column, level: int, hashes: int, words: int) -> list[F.Column]:
+    return [F.pmod(F.xxhash64(F.lit(level), F.lit(i), key), F.lit(words * 64)) for i in range(hashes)]
 
 
-def bloom_filter(keys: DataFrame, level: int) -> BloomFilter:
-    """A filter over column ``key``, sized by the number of keys; its words are summed up on the executors."""
-    words = max(LEAST_WORDS, math.ceil(keys.count() * BITS_PER_KEY / 64))
-    places = keys.select(F.explode(F.array(*bit_places(F.col("key"), level, words))).alias("at"))
+def bloom_filter(keys: DataFrame, level: int, others: int) -> BloomFilter:
+    """A filter over column ``key``, through which no more of ``others`` other keys slip than it encodes, about.
+
+    So each level of a cascade is as small as the list, however large the universe is.  The words are summed up on the executors."""
+    n = max(1, keys.count())
+    hashes = math.ceil(-math.log2(min(SLIPPING, n / max(1, others))))
+    words = max(LEAST_WORDS, math.ceil(n * hashes / math.log(2) / 64))
+    places = keys.select(F.explode(F.array(*bit_places(F.col("key"), level, hashes, words))).alias("at"))
     filled = (places.groupBy(F.shiftright("at", 6).cast("int").alias("word"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).collect())
     table = [0] * words
     for r in filled:
         table[r["word"]] = r["bits"]
-    return BloomFilter(table, level)
+    return BloomFilter(table, level, hashes)
 
 
 @dataclass(frozen=True)
@@ -74,11 +79,11 @@ def filter_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """Build a cascade for the keys ``listed`` out of ``universe`` (both ``key``).  The only
     join is between the few keys that slip through the first filter and the list."""
     inside = cut_lineage(listed.select("key").distinct())
-    levels = [bloom_filter(inside, 0)]
+    levels = [bloom_filter(inside, 0, universe.agg(F.approx_count_distinct("key")).first()[0])]
     slipped = cut_lineage(universe.select("key").where(levels[0](F.col("key"))).distinct().join(inside, "key", "left_anti"))
     encoded, other = slipped, inside
     while not encoded.isEmpty():
-        levels.append(bloom_filter(encoded, len(levels)))
+        levels.append(bloom_filter(encoded, len(levels), other.count()))
         encoded, other = cut_lineage(other.where(levels[-1](F.col("key")))), encoded
     return Cascade(levels)
 

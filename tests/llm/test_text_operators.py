@@ -187,6 +187,34 @@ def test_first_occurrence_of_a_line_can_stay(spark):
     assert left == {0: "Same line\nown 0"} | {i: f"own {i}" for i in range(1, 12)}
 
 
+def test_common_lines_are_looked_up_in_parts(spark, monkeypatch):
+    # Made-up texts: one line is in every document and many times in one, another in half of them.
+    texts = ["all\n" * (50 if i == 3 else 1) + ("half\n" if i % 2 else "") + f"own {i}" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for common in (1, 2, 1000):
+        monkeypatch.setattr(lines, "COMMON_LINES", common)
+        left = {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_lines(docs, least_documents=6).collect()}
+        assert left == {i: (f"own {i}", text.count("\n")) for i, text in enumerate(texts)}
+        first = {r.doc_id: r.text for r in lines.drop_lines(docs, least_documents=6, keep_first=True).collect()}
+        assert first == {i: {0: "all\n", 1: "half\n"}.get(i, "") + f"own {i}" for i in range(12)}
+
+
+def test_cascade_is_exact_and_as_small_as_its_list(spark):
+    universe = spark.range(200_000).selectExpr("concat('host', id, '/') AS key")
+    listed = universe.where("hash(key) % 2000 = 0")
+    cascade = urls.filter_cascade(universe, listed)
+    assert universe.where(cascade(F.col("key"))).exceptAll(listed).isEmpty() and listed.where(~cascade(F.col("key"))).isEmpty()
+    assert sum(len(level.words) for level in cascade.levels) * 64 < 40 * listed.count() + 64 * urls.LEAST_WORDS * len(cascade.levels)
+
+
+def test_verdicts_replace_columns_of_the_same_name(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x", "old", 5), (None, None, None, None)], "page_id bigint, url string, Host string, verdict int")
+    rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    judged = urls.judge_urls(pages, rules)
+    assert judged.columns == ["page_id", "url", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, judged.drop("url").collect()), key=str) == [(1, "a.net", "/x", "net/", "block"), (None, "", "", None, "allow")]
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>x = "<p>no</p>"</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies, really, a lot</div><div id="content"><h2>Title</h2><div><p>First, with &lt;b&gt;
