@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.llm.tables import corpus_table, without
+from postlens.workspace import cut_lineage
 
 #: So many lines, the most common ones, are looked up in so many parts each.  Of the lines beyond them, none makes up more
 #: than a thousandth of all.
@@ -44,8 +45,9 @@ def dropped_lines(docs: DataFrame, least_documents: int = 10, least_length: int
     keys = F.transform(text_lines(F.col("text")), line_key)
     hashed = F.transform(keys, lambda k: F.when(F.length(k) >= least_length, F.struct(
         F.xxhash64(k).alias("a"), F.xxhash64(F.lit(1), k).alias("b"))))
-    lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("twin"), F.posexplode(hashed).alias("pos", "key"))
-             .where(F.col("key").isNotNull()).select("key.a", "key.b", "doc_id", "twin", "pos"))
+    # Written once, so that texts are not split again to find the ranges and to look lines up.
+    lines = cut_lineage(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("twin"), F.posexplode(hashed).alias("pos", "key"))
+                        .where(F.col("key").isNotNull()).select("key.a", "key.b", "doc_id", "twin", "pos"))
     place = ["a", "b", "doc_id", "twin"]
     ordered = lines.repartitionByRange(*place).sortWithinPartitions(*place, "pos")
     streamed = ordered.withColumn("first", F.row_number().over(Window.partitionBy(*place).orderBy("pos")) == 1)
@@ -54,7 +56,7 @@ def dropped_lines(docs: DataFrame, least_documents: int = 10, least_length: int
                 .where(F.col("n") >= least_documents).drop("n"))
     common = F.broadcast(frequent.orderBy(F.desc("lines"), "a", "b").limit(COMMON_LINES).select("a", "b", F.lit(PARTS).alias("parts")))
     one = F.lit(1)
-    looked_up = ordered.join(common, ["a", "b"], "left").withColumn("part", F.pmod(F.hash("twin", "pos"), F.coalesce("parts", one))).drop("parts")
+    looked_up = lines.join(common, ["a", "b"], "left").withColumn("part", F.pmod(F.hash("twin", "pos"), F.coalesce("parts", one))).drop("parts")
     drop = looked_up.join(frequent.join(common, ["a", "b"], "left").select(
         "a", "b", "first_place", F.explode(F.sequence(F.lit(0), F.coalesce("parts", one) - 1)).alias("part")), ["a", "b", "part"])
     if keep_first:
