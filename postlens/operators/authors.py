@@ -81,8 +81,9 @@ def repeated_texts(statuses: DataFrame, min_posts: int = 5) -> DataFrame:
              .transform(lambda s: earliest_copy(s, {"user_id": F.col("user.id"),
                                                    "created_at": F.col("created_at"),
                                                    "ft": text.full_text()})))
-    cleaned = (posts.select("id", "user_id", "created_at", text.clean_text("ft").alias("tweet"))
-               .where(F.col("tweet").isNotNull() & (F.col("tweet") != "")))
+    # A filter on the cleaned text would clean it again for every condition.
+    worded = F.filter(F.array(text.clean_text("ft")), lambda t: t != "")
+    cleaned = posts.select("id", "user_id", "created_at", F.explode(worded).alias("tweet"))
     per_author = (cleaned.groupBy("tweet", "user_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("f"), F.max("created_at").alias("l")))
     return (per_author.groupBy("tweet")
