@@ -65,10 +65,12 @@ def lexicon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = (lexicon_labels(spark, data_dir).select(F.col("id").alias("post_id"), F.col("label").alias("predicted"))
-             .join(majority_labels(spark, data_dir).select("post_id", F.col("label").alias("actual")), "post_id")
-             .where(F.col("predicted").isNotNull() & F.col("actual").isNotNull()))
-    return labels.confusion(pairs)
+    posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
+    settled = majority_labels(spark, data_dir).where(F.col("label").isNotNull()).select(F.col("post_id").alias("id"), F.col("label").alias("actual"))
+    # Only labelled posts are cleaned and scored.  Every text gets a label, so only posts without one have none.
+    labelled = posts.where(F.col("ft").isNotNull()).join(settled, "id")
+    scored = lexicon_scores(labelled, F.col("ft"), load_lexicon(spark, data_dir), ["id", "actual"])
+    return labels.confusion(scored.select(F.col("id").alias("post_id"), F.col("label").alias("predicted"), "actual"))
 
 
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
