@@ -19,9 +19,15 @@ WORD_BUCKETS = 1 << 14
 def complaints(statuses: DataFrame, lex: Lexicon) -> DataFrame:
     """``post_id`` and the distinct ``words`` of every product post with more negative than positive words."""
     posts = first_posts(in_scope(statuses)).select("id", text.tokens(text.clean_text("words")).alias("tokens"))
-    negative, positive = lexicon_hits(F.col("tokens"), lex)
+
+    def negative(tokens: F.Column) -> F.Column:
+        against, for_it = lexicon_hits(tokens, lex)
+        return against > for_it
+
     masks = ["", "usertag", "urltag"]
-    return posts.where(negative > positive).select(
+    # A filter on the tokens would clean every text again for each count.
+    complaints_only = posts.select("id", F.explode(F.filter(F.array("tokens"), negative)).alias("tokens"))
+    return complaints_only.select(
         F.col("id").alias("post_id"), F.array_distinct(F.filter("tokens", lambda t: ~t.isin(lex.of("stopword") + masks))).alias("words"))
 
 
