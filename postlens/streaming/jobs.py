@@ -18,9 +18,8 @@ was written but not committed, neither loses nor repeats rows:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -196,20 +195,22 @@ def _post_stream(statuses: DataFrame) -> DataFrame:
         text.full_text().alias("raw_tweet"), F.col("user.favourites_count").alias("favourites_count"))
 
 
-_NO_VALUE = -2 ** 63  # Stands for a null date or author, which come first.
-_COPY_FIELDS = ["created", "author", "raw_tweet"]
-_COPY = "created long, author long, raw_tweet string"
+_COUNTS = ("posts", "pos_posts", "neg_posts", "signed", "predict")
 
 
-def _revised(key: tuple, copies: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the earliest copy of a post.  A better copy adds itself and takes back the one before."""
-    before = tuple(state.get) if state.exists else None
-    best = min([row for part in copies for row in part[_COPY_FIELDS].itertuples(index=False, name=None)]
-               + ([before] if before else []))
-    if best != before:
-        state.update(best)
-        changes = [(*best, 1)] + ([(*before, -1)] if before else [])
-        yield pd.DataFrame(changes, columns=[*_COPY_FIELDS, "change"])
+def _summed(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("brand", "hour").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+
+
+def _counted_before(spark: SparkSession, posts_path: str, batch_id: int, changed: DataFrame) -> DataFrame | None:
+    """What earlier batches last counted for the posts in ``changed`` that they had seen, or None when there are none."""
+    seen = changed.where("seen").select("id")
+    low, high = seen.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return None
+    earlier = spark.read.schema(f"{changed.schema.toDDL()}, batch long").parquet(posts_path)
+    return (earlier.where((F.col("batch") < batch_id) & F.col("id").between(low, high)).join(seen, "id", "left_semi")
+            .groupBy("id").agg(F.max_by(F.struct("brand", "hour", *_COUNTS), "batch").alias("post")).select("post.*"))
 
 
 def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, checkpoint: str,
@@ -217,10 +218,10 @@ def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, che
     """Hourly brand sentiment kept up to date as statuses stream in.
 
     Every post counts once, in the hour of its earliest copy, however late that
-    copy arrives.  The state holds that copy; when an earlier one comes, the
-    post leaves the hour and brand it counted in and enters the new one.  Each
-    batch writes by how much it changes its hours, and
-    :func:`read_brand_sentiment` adds the changes up.
+    copy arrives.  The state holds that copy and the times of the micro-batches that brought the
+    post, which tell new posts, repeats and earlier copies apart.  Each batch writes how it counts its new and changed
+    posts (``posts``), and by how much that changes their hours (``hours``), which :func:`read_brand_sentiment` adds up.
+    Only when an earlier copy of a known post comes are earlier ``posts`` read, to take back what they counted.
 
     The state holds one copy per post id ever seen, so it grows with the feed;
     on a cluster, run this job with the RocksDB state store
@@ -228,24 +229,31 @@ def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, che
     ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
     which keeps state on executor disk and checkpoints changes to the shared
     folder.  The windowed variant below bounds its state with a watermark."""
-    copies = st.in_scope(statuses).select(
-        "id", F.coalesce(F.unix_micros("created_at"), F.lit(_NO_VALUE)).alias("created"),
-        F.coalesce("user.id", F.lit(_NO_VALUE)).alias("author"), text.full_text().alias("raw_tweet"))
-    changes = copies.groupBy("id").applyInPandasWithState(
-        _revised, _COPY + ", change long", _COPY, "update", "NoTimeout")
+    # In a stream, the current time is that of the micro-batch, and stays the same when the batch runs again.
+    now = F.current_timestamp()
+    copy = F.struct("created_at", F.col("user.id").alias("author"), text.full_text().alias("raw_tweet"), now.alias("arrived"))
+    posts = (st.in_scope(statuses).select("id", copy.alias("copy")).groupBy("id")
+             .agg(F.min("copy").alias("copy"), F.min("copy.arrived").alias("first"), F.max("copy.arrived").alias("last"))
+             .select("id", "copy", "first", "last", now.alias("now")))
+    # A batch later than now was run before the clock was set back; what it counted is looked up.
+    changes = posts.where((F.col("copy.arrived") == F.col("now")) | (F.col("last") > F.col("now"))).select(
+        "id", "copy", ((F.col("first") != F.col("now")) | (F.col("last") != F.col("now"))).alias("seen"))
+    posts_path, hours_path = os.path.join(sink_path, "posts"), os.path.join(sink_path, "hours")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = batch.select(
-            F.lit(None).cast("string").alias("post_id"), F.lit(None).cast("long").alias("favourites_count"),
-            F.timestamp_micros(F.nullif("created", F.lit(_NO_VALUE))).alias("date"), "raw_tweet", "change")
-        signed, change = scoring.signed_sentiment("nor_predict", "label"), F.col("change")
-        hours = (enr.enrich(posts, lex, carry=("change",))
-                 .groupBy(F.col("classify").alias("brand"), wire.utc_hour("date").alias("hour"))
-                 .agg(F.sum("change").alias("posts"),
-                      F.sum(F.when(F.col("label") == "Pos", change).otherwise(0)).alias("pos_posts"),
-                      F.sum(F.when(F.col("label") == "Neg", change).otherwise(0)).alias("neg_posts"),
-                      F.sum(signed * change).alias("signed"), F.sum(F.col("predict") * change).alias("predict")))
-        sinks.write_documents(hours, _batch_dir(sink_path, batch_id))
+        found = enr.enrich(batch.select(F.col("id").alias("post_id"), F.col("copy.created_at").alias("date"), F.col("copy.raw_tweet").alias("raw_tweet"),
+                                        F.lit(None).cast("long").alias("favourites_count"), "seen"), lex, carry=("seen",))
+        is_label = lambda label: F.coalesce(F.col("label") == label, F.lit(False)).cast("long")
+        counted = found.select(F.col("post_id").alias("id"), "seen", F.col("classify").alias("brand"), wire.utc_hour("date").alias("hour"),
+                               F.lit(1).cast("long").alias("posts"), is_label("Pos").alias("pos_posts"), is_label("Neg").alias("neg_posts"),
+                               scoring.signed_sentiment("nor_predict", "label").alias("signed"), "predict")
+        folder = _batch_dir(posts_path, batch_id)
+        sinks.write_documents(counted, folder)
+        changed = batch.sparkSession.read.schema(counted.schema).parquet(folder)
+        hours, before = changed, _counted_before(batch.sparkSession, posts_path, batch_id, changed)
+        if before is not None:
+            hours = hours.select("brand", "hour", *_COUNTS).unionByName(before.select("brand", "hour", *[(-F.col(c)).alias(c) for c in _COUNTS]))
+        sinks.write_documents(_summed(hours), _batch_dir(hours_path, batch_id))
 
     w = (changes.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", _require(checkpoint)).outputMode("update"))
@@ -254,8 +262,7 @@ def start_brand_sentiment(statuses: DataFrame, lex: Lexicon, sink_path: str, che
 
 def read_brand_sentiment(spark: SparkSession, sink_path: str) -> DataFrame:
     """Brand sentiment of every hour that has posts, from the changes of all batches."""
-    totals = (spark.read.parquet(sink_path).groupBy("brand", "hour")
-              .agg(*[F.sum(c).alias(c) for c in ("posts", "pos_posts", "neg_posts", "signed", "predict")]))
+    totals = _summed(spark.read.parquet(os.path.join(sink_path, "hours")))
     return (totals.where(F.col("posts") > 0)
             .select("brand", "hour", "posts", "pos_posts", "neg_posts",
                     (F.col("signed") / F.col("posts")).alias("mean_signed"),

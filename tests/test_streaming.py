@@ -40,6 +40,19 @@ def test_earlier_copy_moves_a_post_to_its_own_hour_and_brand(spark, tmp_path):
         assert got[key] == pytest.approx(values)
 
 
+def test_repeated_posts_are_told_apart_without_python(spark, tmp_path, capsys):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    for likes in (1, 2):
+        row = (*_status(1, 9, "great iphone 15")[:5], (1, "a", likes), None, None)
+        spark.createDataFrame([row], STATUS).write.mode("append").parquet(landing)
+        query = jobs.start_brand_sentiment(jobs.status_stream(spark, landing), LEXICON, sink, str(tmp_path / "checkpoint"), trigger="available_now")
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert spark.read.parquet(f"{sink}/posts").count() == 1
+
+
 @pytest.mark.parametrize("merge_every", [1, 2, 100])
 def test_store_keeps_the_newest_document_and_each_reject_once(spark, tmp_path, merge_every):
     def message(offset, minute, value):
