@@ -55,6 +55,11 @@ def test_clean_text_output_alphabet(spark):
             assert "  " not in out and out == out.strip()
 
 
+def test_apostrophes_at_any_place_in_a_word(spark):
+    assert _clean(spark, ["I'm 'fine' ''' \t rock'n'roll's some1's", "é'sé😀don't've", "'"]) == [
+        "i am fine rock n roll is someone is", "is do not have", ""]
+
+
 def test_remove_words_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([("the cat and the hat the",), ("",), (None,)], "c string")
     got = [r[0] for r in df.select(text.remove_words("c", ["the", "and"])).collect()]
