@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -46,18 +47,24 @@ def _tokenizer(vocab: dict[str, int]):
     return tok
 
 
-def _encode_batch(tok, texts: pd.Series, cls: int, sep: int, pad: int, seq_len: int) -> pd.DataFrame:
-    ids_out: list[object] = [None] * len(texts)
-    mask_out: list[object] = [None] * len(texts)
-    present = [i for i, t in enumerate(texts) if t is not None and not (isinstance(t, float) and np.isnan(t))]
-    encs = tok.encode_batch([texts.iloc[i] for i in present], add_special_tokens=False)
-    for i, enc in zip(present, encs):
-        body = enc.ids[: seq_len - 2]
-        ids = [cls] + body + [sep]
-        n = len(ids)
-        ids_out[i] = ids + [pad] * (seq_len - n)
-        mask_out[i] = [1] * n + [0] * (seq_len - n)
-    return pd.DataFrame({"input_ids": ids_out, "attention_mask": mask_out})
+def _present(texts: pd.Series) -> list[int]:
+    return np.flatnonzero(texts.notna()).tolist()
+
+
+def _encode_batch(tok, texts: list[str], cls: int, sep: int, pad: int, seq_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and attention mask of every text, one row each.
+
+    No piece reaches over a space and texts share most of their words, so each distinct word is cut into pieces once."""
+    split = [t.split(" ") for t in texts]
+    words = list(set(chain.from_iterable(split)))
+    pieces = {w: enc.ids for w, enc in zip(words, tok.encode_batch(words, add_special_tokens=False))}
+    ids = np.full((len(texts), seq_len), pad, dtype=np.int64)
+    mask = np.zeros((len(texts), seq_len), dtype=np.int64)
+    for row, text_words in enumerate(split):
+        whole = [cls, *islice(chain.from_iterable(map(pieces.__getitem__, text_words)), seq_len - 2), sep]
+        ids[row, : len(whole)] = whole
+        mask[row, : len(whole)] = 1
+    return ids, mask
 
 
 def encode(text: Column, vocab: dict[str, int], seq_len: int = SEQ_LEN) -> Column:
@@ -69,7 +76,13 @@ def encode(text: Column, vocab: dict[str, int], seq_len: int = SEQ_LEN) -> Colum
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tok = _tokenizer(vocab)
         for texts in batches:
-            yield _encode_batch(tok, texts, cls, sep, pad, seq_len)
+            ids_out: list[object] = [None] * len(texts)
+            mask_out: list[object] = [None] * len(texts)
+            present = _present(texts)
+            ids, mask = _encode_batch(tok, texts.iloc[present].tolist(), cls, sep, pad, seq_len)
+            for i, row_ids, row_mask in zip(present, ids.astype(np.int32), mask.astype(np.int32)):
+                ids_out[i], mask_out[i] = row_ids, row_mask
+            yield pd.DataFrame({"input_ids": ids_out, "attention_mask": mask_out})
 
     return _encode(text)
 
@@ -85,32 +98,32 @@ def _cached(loader: Loader) -> Predict:
     return fn
 
 
-def logits_column(input_ids: Column, attention_mask: Column, loader: Loader) -> Column:
-    """Model logits per row, computed batch by batch on executors."""
+def logits_column(text: Column, vocab: dict[str, int], loader: Loader, seq_len: int = SEQ_LEN) -> Column:
+    """Model logits per text, encoded as by :func:`encode` and computed batch by batch on executors.
+
+    Encoding and inference share one pass through Python, so the padded ids never travel between Spark and its workers."""
+    cls, sep, pad = vocab["[CLS]"], vocab["[SEP]"], vocab["[PAD]"]
+
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _infer(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        predict = _cached(loader)
-        for ids, mask in batches:
-            out: list[object] = [None] * len(ids)
-            present = [i for i, v in enumerate(ids) if v is not None]
+    def _infer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tok, predict = _tokenizer(vocab), _cached(loader)
+        for texts in batches:
+            out: list[object] = [None] * len(texts)
+            present = _present(texts)
             if present:
-                x = np.stack([np.asarray(ids.iloc[i], dtype=np.int64) for i in present])
-                m = np.stack([np.asarray(mask.iloc[i], dtype=np.int64) for i in present])
-                lg = np.asarray(predict(x, m), dtype=np.float64)
-                for j, i in enumerate(present):
-                    out[i] = lg[j].tolist()
-            yield pd.Series(out)
+                ids, mask = _encode_batch(tok, texts.iloc[present].tolist(), cls, sep, pad, seq_len)
+                for i, row in zip(present, np.asarray(predict(ids, mask), dtype=np.float64)):
+                    out[i] = row
+            yield pd.Series(out, dtype=object)
 
-    return _infer(input_ids, attention_mask)
+    return _infer(text)
 
 
 def model_scorer(vocab: dict[str, int], loader: Loader, seq_len: int = SEQ_LEN):
     """A scorer for :func:`postlens.operators.enrich.enrich`: encodes ``tweet`` and
     adds model ``logits``.  Softmax and labels stay native."""
     def score(df: DataFrame) -> DataFrame:
-        enc = df.withColumn("_enc", encode(F.col("tweet"), vocab, seq_len))
-        return (enc.withColumn("logits", logits_column(F.col("_enc.input_ids"), F.col("_enc.attention_mask"), loader))
-                .drop("_enc"))
+        return df.withColumn("logits", logits_column(F.col("tweet"), vocab, loader, seq_len))
     return score
 
 

@@ -73,6 +73,15 @@ def lexicon_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.confusion(scored.select(F.col("id").alias("post_id"), F.col("label").alias("predicted"), "actual"))
 
 
+def _labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id``, ``ft`` (full text) and ``y`` (1 for Pos) of every post with a majority label.
+
+    Labels are few beside posts, so posts without one go before copies are compared, and no later step sees them."""
+    maj = (majority_labels(spark, data_dir).where(F.col("label").isNotNull())
+           .select(F.col("post_id").alias("id"), (F.col("label") == "Pos").cast("double").alias("y")))
+    return earliest_copy(tables.statuses(spark, data_dir).join(maj, "id"), {"ft": text.full_text(), "y": F.col("y")})
+
+
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
     """Fit the classifier on majority-labelled posts outside the hold-out
     (``id % holdout_mod == 0``), save it, and score every distinct post."""
@@ -104,20 +113,16 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel
 
-    maj = (majority_labels(spark, data_dir).where(F.col("label").isNotNull())
-           .select(F.col("post_id").alias("id"), "label"))
-    # Only labelled posts are cleaned and encoded.
-    labelled = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()}).join(maj, "id")
-    enc = labelled.select("id", "label", model.encode(text.clean_text("ft"), vocab).alias("e"))
-    size = max(vocab.values()) + 1
     # A labelled post without text has nothing to learn from; it still gets a
     # score (from the bias alone) when the model is applied.
-    train = (enc.where(F.col("e.input_ids").isNotNull())
-             .select(F.transform(F.filter("e.input_ids", lambda i: i > 4), lambda i: i.cast("string")).alias("toks"),
-                     (F.col("label") == "Pos").cast("double").alias("y")))
+    labelled = _labelled_posts(spark, data_dir).where(F.col("ft").isNotNull())
+    enc = labelled.select("y", model.encode(text.clean_text("ft"), vocab).alias("e"))
+    size = max(vocab.values()) + 1
+    train = enc.select(F.transform(F.filter("e.input_ids", lambda i: i > 4), lambda i: i.cast("string")).alias("toks"), "y")
     cv = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="toks", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05, maxIter=100)
-    fitted = lr.fit(cv.transform(train))
+    # The fit reads its rows more than once; they are encoded once.
+    fitted = lr.fit(cut_lineage(cv.transform(train).select("features", "y")))
     weights = np.asarray(fitted.coefficients.toArray())
     return model.BagOfPiecesModel(weights, fitted.intercept, vocab["[PAD]"], vocab["[CLS]"], vocab["[SEP]"])
 

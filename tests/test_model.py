@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from postlens.operators import model, tagging
+from postlens.plans import labels
+from postlens.sources.schemas import SENTIMENT_LABEL, STATUS
 
 VOCABULARY = {p: i for i, p in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]", "good", "bad", "phone", "##s"])}
 
@@ -42,3 +46,23 @@ def test_only_tagged_adjectives_stay(spark):
     assert [r.a for r in listed] == [["great"], [], None]
     supplied = df.select("i", tagging.tagged_adjectives(F.col("t"), lambda words: ["JJR" if w == "today" else "NN" for w in words]).alias("a"))
     assert supplied.orderBy("i").first().a == ["today"]
+
+
+def test_only_labelled_posts_are_encoded_for_the_fit(spark, tmp_path, monkeypatch):
+    when = datetime(2024, 3, 1)
+    posts = [(i, when, "en", None if i == 3 else "good phone" if i % 2 else "bad phone", None, (i, "a", 1), None, None) for i in range(40)]
+    votes = [(i, "ann", "pos" if i % 2 else "neg", when) for i in range(10)]
+    spark.createDataFrame(posts, STATUS).write.parquet(f"{tmp_path}/statuses.parquet")
+    spark.createDataFrame(votes, SENTIMENT_LABEL).write.parquet(f"{tmp_path}/sentiment_labels.parquet")
+    encoded, encode = spark.sparkContext.accumulator(0), model.encode
+
+    @F.udf("string")
+    def counted(t):
+        encoded.add(1)
+        return t
+
+    monkeypatch.setattr(model, "encode", lambda t, vocab: encode(counted(t), vocab))
+    predict = labels.fit_bag_of_pieces(spark, str(tmp_path), VOCABULARY)()
+    assert encoded.value == 9
+    ids = np.array([[2, 5, 7, 3], [2, 6, 7, 3]])
+    assert (predict(ids, np.ones_like(ids)).argmax(axis=1) == [1, 0]).all()
