@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from postlens.functions import scoring, text
 from postlens.sources.wordlists import Lexicon
+from postlens.workspace import cut_lineage
+
+
+#: Every pass of a fit has each task send a weight vector back, whatever the number of its rows.
+ROWS_PER_TASK = 50_000
 
 
 def features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
@@ -29,8 +34,8 @@ def features(df: DataFrame, text_col: str, lex: Lexicon) -> DataFrame:
             .drop("_clean"))
 
 
-def pipeline(num_features: int = 1 << 14, reg: float = 0.02) -> Pipeline:
-    """Hashed unigrams and bigrams, ``num_features`` buckets each.
+def vectors(num_features: int = 1 << 14) -> Pipeline:
+    """Hashed unigrams and bigrams, ``num_features`` buckets each, and the lexicon counts as one vector.
 
     Training rows are hand-labelled posts, so their number stays small however
     large the feed grows; the cost of each L-BFGS step is set by the weight
@@ -44,15 +49,27 @@ def pipeline(num_features: int = 1 << 14, reg: float = 0.02) -> Pipeline:
         IDF(inputCol="tf1", outputCol="idf1", minDocFreq=1),
         IDF(inputCol="tf2", outputCol="idf2", minDocFreq=1),
         VectorAssembler(inputCols=["idf1", "idf2", "neg_hits", "pos_hits"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, elasticNetParam=0.0,
-                           maxIter=100),
     ])
 
 
-def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+def training_rows(train: DataFrame) -> DataFrame:
+    """``train`` written once and dealt to as few tasks as its number of rows asks for.
+
+    A fit makes about a hundred passes over its rows.  In many small tasks these passes do little but
+    start tasks and add up weight vectors, the longer the more tasks the tables behind the rows were read in."""
+    written = cut_lineage(train)
+    return written.coalesce(-(-written.count() // ROWS_PER_TASK) or 1)
+
+
+def fit(train: DataFrame, model_path: str | None = None, reg: float = 0.02) -> PipelineModel:
     """Fit on rows with ``words``, ``neg_hits``, ``pos_hits`` and ``y`` (1 = Pos);
     save to ``model_path`` when given."""
-    model = pipeline().fit(train)
+    to_vectors = vectors().fit(train)
+    # Assembled vectors carry a description of each of their features, which every task of every pass would
+    # be sent; the passes read written vectors without it.
+    rows = training_rows(to_vectors.transform(train).select(F.col("features").alias("features", metadata={}), "y"))
+    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, elasticNetParam=0.0, maxIter=100)
+    model = PipelineModel([*to_vectors.stages, lr.fit(rows)])
     if model_path:
         model.write().overwrite().save(model_path)
     return model

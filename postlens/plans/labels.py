@@ -87,14 +87,10 @@ def fit_sentiment_classifier(spark: SparkSession, data_dir: str, holdout_mod: in
     (``id % holdout_mod == 0``), save it, and score every distinct post."""
     lex = load_lexicon(spark, data_dir)
     posts = earliest_copy(tables.statuses(spark, data_dir), {"ft": text.full_text()})
-    maj = (majority_labels(spark, data_dir).where(F.col("label").isNotNull())
-           .select(F.col("post_id").alias("id"), (F.col("label") == "Pos").cast("double").alias("y")))
     # Only labelled posts are cleaned for the fit.
-    labelled = posts.join(maj, "id").where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
-    train = classifier.features(labelled, "ft", lex)
-    # Every fitting pass (two IDF scans, each L-BFGS step) reads the training
-    # rows; write them once instead of re-cleaning the feed per pass.
-    train = cut_lineage(train)
+    labelled = _labelled_posts(spark, data_dir).where(F.pmod(F.col("id"), F.lit(holdout_mod)) != 0)
+    # Each count of document frequencies and the writing of the vectors read the training rows; they are cleaned once.
+    train = cut_lineage(classifier.features(labelled, "ft", lex).select("words", "neg_hits", "pos_hits", "y"))
     path = job_dir(spark, "fit_sentiment_classifier") + "/model"
     return classifier.score(classifier.fit(train, path), classifier.features(posts, "ft", lex), ["id"])
 
@@ -121,8 +117,7 @@ def fit_bag_of_pieces(spark: SparkSession, data_dir: str, vocab: dict[str, int])
     train = enc.select(F.transform(F.filter("e.input_ids", lambda i: i > 4), lambda i: i.cast("string")).alias("toks"), "y")
     cv = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="toks", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05, maxIter=100)
-    # The fit reads its rows more than once; they are encoded once.
-    fitted = lr.fit(cut_lineage(cv.transform(train).select("features", "y")))
+    fitted = lr.fit(classifier.training_rows(cv.transform(train).select("features", "y")))
     weights = np.asarray(fitted.coefficients.toArray())
     return model.BagOfPiecesModel(weights, fitted.intercept, vocab["[PAD]"], vocab["[CLS]"], vocab["[SEP]"])
 
