@@ -64,6 +64,25 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
+#: Partitions of bounded state for each core of the session.
+STATE_PARTITIONS_PER_CORE = 2
+
+
+def _start_with_bounded_state(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a stream whose state a watermark bounds, with no more state partitions than keep the cores busy.
+
+    In every micro-batch, each partition of each stateful step writes files, however little it holds.  A new stream takes
+    their number from the session, where it is set for the largest shuffles; one that starts again keeps its own."""
+    setting = "spark.sql.shuffle.partitions"
+    shuffles = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(shuffles), STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        # The stream copies the session's settings before start() returns.
+        return writer.start()
+    finally:
+        spark.conf.set(setting, shuffles)
+
+
 def _require(checkpoint: str) -> str:
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -291,4 +310,4 @@ def start_brand_sentiment_windowed(statuses: DataFrame, lex: Lexicon, sink_path:
                    "posts", "pos_posts", "neg_posts", "mean_signed"))
     w = (agg.writeStream.format("parquet").option("path", sink_path)
          .option("checkpointLocation", _require(checkpoint)).outputMode("append"))
-    return _trigger(w, trigger).start()
+    return _start_with_bounded_state(_trigger(w, trigger), statuses.sparkSession)

@@ -128,3 +128,22 @@ def test_scores_find_their_posts_in_any_order(spark, tmp_path):
     rows = jobs.read_scored_posts(spark, str(tmp_path / "sink")).orderBy("post_id").collect()
     assert [(r.post_id, r.raw_tweet, r.classify, r.label, r.scored_at and r.scored_at.day) for r in rows] == [
         (1, "my iphone", "apple", "Neg", 7), (2, "my samsung", "samsung", None, None), (3, "my iphone", "apple", None, 7)]
+
+
+def test_windowed_state_is_not_split_by_the_size_of_shuffles(spark, tmp_path):
+    landing, sink, checkpoint = str(tmp_path / "landing"), str(tmp_path / "sink"), tmp_path / "checkpoint"
+    setting, partitions = "spark.sql.shuffle.partitions", 3 * jobs.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        for hour in (3, 9):
+            rows = [_status(hour, hour, "great iphone 15"), _status(hour, hour, "great iphone 15"), _status(hour + 1, hour, "bad iphone 15")]
+            spark.createDataFrame(rows, STATUS).coalesce(1).write.mode("append").parquet(landing)
+            jobs.start_brand_sentiment_windowed(jobs.status_stream(spark, landing), LEXICON, sink, str(checkpoint), trigger="available_now").awaitTermination()
+        assert spark.conf.get(setting) == str(partitions)
+    finally:
+        spark.conf.set(setting, before)
+    for step in ("0", "1"):
+        held = [p for p in (checkpoint / "state" / step).iterdir() if p.name.isdigit()]
+        assert 0 < len(held) <= partitions // 3
+    assert [(r.brand, r.window_start.hour, r.posts, r.pos_posts, r.neg_posts) for r in spark.read.parquet(sink).collect()] == [("apple", 3, 2, 1, 1)]
