feed_to_store_stream: find the folders of the document store without reading it

Symptom: Every read of the document store went over all its files twice: once to learn which folders there are, once for the documents.
Evidence: On 650,000 statuses, 516,174 of the 4,159,121 rows read served only to list the folders. That scan also opens changes that a merge has replaced, so it grows with all that was ever written.
Fix: Take the folders from the file paths that Spark has listed anyway. Merged changes are not opened any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 1100 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.49 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4772 -> 4777 s, shuffle 12.56 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 32.84 -> 20.80 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1088 -> 1142 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.49 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,10 +11,12 @@ read covers one base and the changes since.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,14 @@ from postlens.sources.schemas import ENRICHED_DOCUMENT
 POSITION = ("timestamp", "partition", "offset")
 _POSITION_FIELDS = "timestamp timestamp, partition int, offset bigint"
 
+_FOLDER = re.compile(r".*/kind=([^/]+)/writer=([^/]+)/batch=([0-9]+)/")
+
+
+def _folders(rows: DataFrame) -> set[tuple[str, int, str]]:
+    """Writer, batch and kind of the folders below ``rows``, from the paths that Spark lists to open them: no file is read."""
+    found = (_FOLDER.match(unquote(path)) for path in rows.inputFiles())
+    return {(m[2], int(m[3]), m[1]) for m in found if m}
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -61,7 +71,7 @@ class DocumentStore:
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version of every document."""
         rows = spark.read.format(self.fmt).options(**self.options).schema(self.schema).load(self.path)
-        folders = [tuple(r) for r in rows.select("writer", "batch", "kind").distinct().collect()]
+        folders = _folders(rows)
         # A writer's base is complete once its next change has begun.  It holds all earlier ones, and what it
         # holds of other writers may be read twice without harm.
         last = {w: max(b for v, b, kind in folders if v == w and kind == "change") for w, _, _ in folders}

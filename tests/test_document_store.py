@@ -37,6 +37,26 @@ def test_greatest_version_wins_in_any_order_of_writes(spark, tmp_path):
         assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", "new", 3), ("b", "only", None)]
 
 
+def test_a_read_leaves_merged_changes_alone(spark, tmp_path):
+    store = DocumentStore(str(tmp_path / "a store"), SCHEMA, "_id", ("version",))
+    for batch, docs in enumerate([[("a", "old", 1), ("b", "only", 1)], [("a", "new", 2)], []]):
+        store.write(spark.createDataFrame(docs, SCHEMA), "feed", batch, merge=batch == 1)
+    for file in (tmp_path / "a store/kind=change/writer=feed/batch=0").glob("part-*"):
+        # Made up for the test: the base holds these documents, so the file is not needed any more.
+        file.write_bytes(b"not a Parquet file")
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", "new", 2), ("b", "only", 1)]
+
+
+def test_folders_without_documents_hide_none(spark, tmp_path):
+    store = DocumentStore(str(tmp_path), SCHEMA, "_id", ("version",))
+    for batch in range(2):
+        store.write(spark.createDataFrame([], SCHEMA), "empty", batch, merge=True)
+    assert store.read(spark).collect() == []
+    store.write(spark.createDataFrame([("a", "x", 1)], SCHEMA))
+    store.write(spark.createDataFrame([("b", "y", 1)], SCHEMA), "empty", 2)
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", "x", 1), ("b", "y", 1)]
+
+
 def test_documents_need_a_key(spark, tmp_path):
     with pytest.raises(Exception, match="document without _id"):
         DocumentStore(str(tmp_path), SCHEMA, "_id").write(spark.createDataFrame([(None, "x", 1)], SCHEMA))
