enrich_messages_stream: hold each message of a batch once, not as bytes and parsed

Symptom: A micro-batch is parsed once and kept for its two outputs, documents and rejects. What is kept holds every message twice: its fields and the whole value they were parsed from.
Evidence: On 345,000 messages, each of the four batches keeps about 30 MB, and both outputs read all of it. Only the 5,053 rejects are written with their value.
Fix: Keep the value of rejects only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 810 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2926 -> 3028 s, shuffle 7.65 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 19.35 -> 11.47 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 768 -> 759 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.93 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -124,8 +124,8 @@ def start_enrich(messages: DataFrame, lex: Lexicon, store: DocumentStore | str,
     store = DocumentStore(store) if isinstance(store, str) else store
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one reading and parsing of the batch.
-        parsed = msg.decoded(batch).persist()
+        # Both outputs come from one reading and parsing of the batch.  Only rejects are written with their value.
+        parsed = msg.decoded(batch).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         try:
             docs = enr.enrich(msg.latest_per_post(msg.accepted_of(parsed, topic), store.newest), lex, scorer, carry=POSITION)
             if write_batch:

@@ -88,6 +88,24 @@ def test_documents_can_go_to_another_writer(spark, tmp_path):
     assert seen == [(0, "a", 7)]
 
 
+def test_values_of_accepted_messages_are_not_held_in_memory(spark, tmp_path):
+    size = 1_000_000
+    accepted = json.dumps({"post_id": "a", "tweet": "x", "unused": "y" * size}).encode()
+    values, landing, held = [accepted, None, b"", b"{", b"\xff", b'{"tweet":1}'], str(tmp_path / "landing"), []
+    spark.createDataFrame([(None, v, "device_posts", 0, i, datetime(2024, 3, 5), 0) for i, v in enumerate(values)], MESSAGE).write.parquet(landing)
+
+    def write_batch(docs, _):
+        assert [r.post_id for r in docs.collect()] == ["a"]
+        held.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    jobs.start_enrich(jobs.message_stream(spark, landing), LEXICON, "", str(tmp_path / "bad"), str(tmp_path / "checkpoint"),
+                      trigger="available_now", write_batch=write_batch).awaitTermination()
+    assert len(held) == 1 and 0 < held[0] < size
+    bad = spark.read.parquet(str(tmp_path / "bad")).orderBy("offset").collect()
+    assert [(r.offset, r.reason) for r in bad] == [(1, "null_value"), (2, "empty"), (3, "bad_json"), (4, "bad_json"), (5, "no_text")]
+    assert [r.value_text for r in bad if r.offset != 4] == [None, "", "{", '{"tweet":1}']
+
+
 def test_feed_reaches_store_whatever_the_order_and_restarts(spark, tmp_path):
     """Deliveries arrive in three orders, with restarts of both streams between files, and once with a batch run again."""
     def status(post_id, hour, words, likes):
