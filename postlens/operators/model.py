encode_tokens: take only the ids of a text's own pieces from Python

Symptom: Encoding posts costs as much CPU in the Python workers as in the JVM.
Evidence: For every post, Python filled two rows of 100 numbers, ids and mask, and sent both to Spark one post at a time. Most of these numbers are padding. On 650,000 posts, Python took 27.4 of 57.0 CPU seconds.
Fix: Python returns the piece ids without padding. Padding and mask follow from their number, and built-in functions add them.
Effect: at 1 GB of input CPU 873 -> 541 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 74 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4548 -> 2437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 153 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 838 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 73 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,10 +25,6 @@ from pyspark.sql import types as T
 
 SEQ_LEN = 100
 MAX_WORD_CHARS = 100
-ENCODED = T.StructType([
-    T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-    T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
-])
 
 Predict = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Loader = Callable[[], Predict]
@@ -51,17 +47,22 @@ def _present(texts: pd.Series) -> list[int]:
     return np.flatnonzero(texts.notna()).tolist()
 
 
-def _encode_batch(tok, texts: list[str], cls: int, sep: int, pad: int, seq_len: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and attention mask of every text, one row each.
+def _piece_ids(tok, texts: list[str], cls: int, sep: int, seq_len: int) -> Iterator[list[int]]:
+    """Ids of every text, cut to ``seq_len`` but not padded.
 
     No piece reaches over a space and texts share most of their words, so each distinct word is cut into pieces once."""
     split = [t.split(" ") for t in texts]
     words = list(set(chain.from_iterable(split)))
     pieces = {w: enc.ids for w, enc in zip(words, tok.encode_batch(words, add_special_tokens=False))}
+    for text_words in split:
+        yield [cls, *islice(chain.from_iterable(map(pieces.__getitem__, text_words)), seq_len - 2), sep]
+
+
+def _encode_batch(tok, texts: list[str], cls: int, sep: int, pad: int, seq_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and attention mask of every text, one row each."""
     ids = np.full((len(texts), seq_len), pad, dtype=np.int64)
     mask = np.zeros((len(texts), seq_len), dtype=np.int64)
-    for row, text_words in enumerate(split):
-        whole = [cls, *islice(chain.from_iterable(map(pieces.__getitem__, text_words)), seq_len - 2), sep]
+    for row, whole in enumerate(_piece_ids(tok, texts, cls, sep, seq_len)):
         ids[row, : len(whole)] = whole
         mask[row, : len(whole)] = 1
     return ids, mask
@@ -69,22 +70,26 @@ def _encode_batch(tok, texts: list[str], cls: int, sep: int, pad: int, seq_len:
 
 def encode(text: Column, vocab: dict[str, int], seq_len: int = SEQ_LEN) -> Column:
     """``[CLS]`` + WordPiece ids (cut to ``seq_len - 2``) + ``[SEP]``, padded with
-    ``[PAD]`` to ``seq_len``, and the attention mask.  Null text gives nulls."""
+    ``[PAD]`` to ``seq_len``, and the attention mask.  Null text gives nulls.
+
+    Only the ids of a text's own pieces come from Python.  Padding and mask follow from their number, and Spark adds them."""
     cls, sep, pad = vocab["[CLS]"], vocab["[SEP]"], vocab["[PAD]"]
 
-    @F.pandas_udf(ENCODED)
-    def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _tokenizer(vocab)
         for texts in batches:
-            ids_out: list[object] = [None] * len(texts)
-            mask_out: list[object] = [None] * len(texts)
+            out: list[object] = [None] * len(texts)
             present = _present(texts)
-            ids, mask = _encode_batch(tok, texts.iloc[present].tolist(), cls, sep, pad, seq_len)
-            for i, row_ids, row_mask in zip(present, ids.astype(np.int32), mask.astype(np.int32)):
-                ids_out[i], mask_out[i] = row_ids, row_mask
-            yield pd.DataFrame({"input_ids": ids_out, "attention_mask": mask_out})
+            for i, ids in zip(present, _piece_ids(tok, texts.iloc[present].tolist(), cls, sep, seq_len)):
+                out[i] = ids
+            yield pd.Series(out, dtype=object)
 
-    return _encode(text)
+    ids = _encode(text)
+    used = F.array_size(ids)
+    unused = F.lit(seq_len) - used
+    return F.struct(F.concat(ids, F.array_repeat(F.lit(pad), unused)).alias("input_ids"),
+                    F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), unused)).alias("attention_mask"))
 
 
 def _cached(loader: Loader) -> Predict:

@@ -23,6 +23,22 @@ def test_encoding_pads_cuts_and_keeps_nulls(spark):
     assert rows[0].e.attention_mask == [1, 1, 1, 1, 1, 0]
 
 
+def test_padding_does_not_come_from_python(spark, capsys):
+    texts = [None, None, "good phones", "", None, "good phones", " bad  zzz", "good good good good good"]
+    encoded = (spark.createDataFrame(list(enumerate(texts)), "i int, t string").coalesce(1).select("i", model.encode(F.col("t"), VOCABULARY, 6).alias("e"))
+               .select("i", "e.input_ids", "e.attention_mask"))
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "array_repeat" in plan
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        rows = encoded.orderBy("i").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.input_ids for r in rows] == [None, None, [2, 5, 7, 8, 3, 0], [2, 3, 0, 0, 0, 0], None, [2, 5, 7, 8, 3, 0], [2, 6, 1, 3, 0, 0], [2, 5, 5, 5, 5, 3]]
+    assert [r.attention_mask for r in rows] == [r.input_ids and [1] * n + [0] * (6 - n) for r, n in zip(rows, [0, 0, 5, 2, 0, 5, 4, 6])]
+
+
 def test_model_with_fixed_weights(spark):
     def loader():
         def predict(ids, mask):
